@@ -1,7 +1,7 @@
 -- Number of each project's tracked members per download action.
 WITH members AS (
     SELECT p.project, r.repository_path
-    FROM projects p
+    FROM (SELECT DISTINCT project, repository_owner, repository_name FROM projects) p
     JOIN (SELECT DISTINCT * FROM repositories) r
       ON r.repository_owner = p.repository_owner AND r.repository_name = p.repository_name
 )

@@ -2,7 +2,7 @@
 -- listed path a clone into it, an unlisted path a clone, a NULL path no action.
 WITH members AS (
     SELECT p.project, r.repository_owner, r.repository_name, r.repository_path, r.clone_url
-    FROM projects p
+    FROM (SELECT DISTINCT project, repository_owner, repository_name FROM projects) p
     JOIN (SELECT DISTINCT * FROM repositories) r
       ON r.repository_owner = p.repository_owner AND r.repository_name = p.repository_name
 ), states AS (

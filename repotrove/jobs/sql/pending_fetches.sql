@@ -24,7 +24,7 @@ WITH attempts AS (
     FROM per_key
 ), candidates AS (
     SELECT r.repository_owner, r.repository_name, r.repository_path, r.clone_url
-    FROM projects p
+    FROM (SELECT DISTINCT project, repository_owner, repository_name FROM projects) p
     JOIN (SELECT DISTINCT * FROM repositories) r
       ON r.repository_owner = p.repository_owner AND r.repository_name = p.repository_name
     WHERE p.project = 'python'

@@ -1,7 +1,7 @@
 -- Download plan of project 'python' without updates: existing checkouts are skipped, last_pulled is as stored.
 WITH members AS (
     SELECT r.repository_owner, r.repository_name, r.repository_path, r.clone_url, r.last_pulled
-    FROM projects p
+    FROM (SELECT DISTINCT project, repository_owner, repository_name FROM projects) p
     JOIN (SELECT DISTINCT * FROM repositories) r
       ON r.repository_owner = p.repository_owner AND r.repository_name = p.repository_name
     WHERE p.project = 'python'

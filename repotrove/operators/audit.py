@@ -29,6 +29,7 @@ def stale_memberships(projects: DataFrame, staged: DataFrame) -> DataFrame:
     """Memberships a sync would remove: staging does not hold the same (project, key)."""
     return (
         projects.select(*MEMBERSHIP_KEY)
+        .distinct()
         .join(staged.select(*MEMBERSHIP_KEY), MEMBERSHIP_KEY, "left_anti")
         .select(*MEMBERSHIP_KEY)
     )
@@ -90,7 +91,8 @@ def project_summary(projects: DataFrame, repositories: DataFrame) -> DataFrame:
         F.col("repository_path").isNotNull().alias("has_path"),
         F.col("last_pulled").isNotNull().alias("was_pulled"),
     )
-    joined = projects.select(*MEMBERSHIP_KEY).join(tracked, REPO_KEY, "left")
+    # a repeated membership row is still one membership
+    joined = projects.select(*MEMBERSHIP_KEY).distinct().join(tracked, REPO_KEY, "left")
     return joined.groupBy("project").agg(
         F.count(F.lit(1)).alias("members"),
         F.count("tracked").alias("tracked"),
