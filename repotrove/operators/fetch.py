@@ -40,8 +40,13 @@ def checkout_state(paths: DataFrame, path_listing: DataFrame) -> DataFrame:
 
     'git' if the listing holds ``path + '/.git'`` (file or directory), else 'not_git' if it
     holds the path itself, else 'missing'.  Paths compare exactly.  Each listed path says
-    that it exists and, when it ends in '/.git', that its parent is a checkout, so one
-    outer join and one aggregation on the path decide every state.
+    that it exists and, when it ends in '/.git', that its parent is a checkout, so a
+    join and one aggregation on the path decide every state.
+
+    The listing (every file on the download disk) is the large side: it is first
+    semi-joined with the wanted paths, which Spark broadcasts when they are few (one
+    project's checkouts), so the listing itself is never shuffled then.  Only the
+    aggregated facts of wanted paths travel back to them.
     """
     path = F.col("path")
     is_marker = path.endswith("/.git")
@@ -57,9 +62,12 @@ def checkout_state(paths: DataFrame, path_listing: DataFrame) -> DataFrame:
         )
     )
     wanted = paths.select("repository_path").where(F.col("repository_path").isNotNull()).distinct()
-    reduced = wanted.join(facts, "repository_path", "left").groupBy("repository_path").agg(
-        F.max("is_git").alias("has_git")
+    seen = (
+        facts.join(wanted, "repository_path", "left_semi")
+        .groupBy("repository_path")
+        .agg(F.max("is_git").alias("has_git"))
     )
+    reduced = wanted.join(seen, "repository_path", "left")
     return reduced.select(
         "repository_path",
         F.when(F.col("has_git"), F.lit("git"))
