@@ -75,3 +75,12 @@ def project_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members, tracked, with a path and pulled, per project."""
     c = _catalog(spark, tables_dir)
     return audit.project_summary(c.read("projects"), c.read("repositories"))
+
+
+def checkout_size_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes on the download disk under each project's checkout paths."""
+    return audit.checkout_sizes(
+        read_table(spark, tables_dir, "projects"),
+        read_table(spark, tables_dir, "repositories"),
+        read_table(spark, tables_dir, "path_listing"),
+    )

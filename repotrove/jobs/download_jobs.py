@@ -96,3 +96,9 @@ def pending_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return downloads.pending_fetches(
         Catalog(spark, tables_dir), "python", _read(spark, tables_dir, "fetch_attempts"), RESUME_AS_OF
     )
+
+
+def retry_exhausted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories whose clone used up its three tries, with the last attempt's time,
+    worker and error message."""
+    return fetch.exhausted_report(_read(spark, tables_dir, "fetch_attempts"), max_retries=3)

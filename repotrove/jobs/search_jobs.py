@@ -85,3 +85,11 @@ def top_python_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     plans.stage_search(catalog, read_table(spark, tables_dir, "repo_metadata"), RUN_TS, "python", head=10)
     plans.add_staged(catalog, basepath="./scratch")
     return download_worklist(catalog.read("projects"), catalog.read("repositories"), "python")
+
+
+def index_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories the index saw under more than one name, with the current name and the
+    names the catalog tracks."""
+    return index.renamed_repositories(
+        read_table(spark, tables_dir, "repo_metadata"), read_table(spark, tables_dir, "repositories")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repotrove.operators.curate import latest_staged, members_among
@@ -151,3 +151,64 @@ def untracked_checkouts(path_listing: DataFrame, repositories: DataFrame) -> Dat
     tracked_paths = repositories.select("repository_path").where(F.col("repository_path").isNotNull()).distinct()
     covered = candidates.join(tracked_paths, "repository_path", "left_semi").select("checkout")
     return checkouts.join(covered, "checkout", "left_anti").select(F.col("checkout").alias("path"))
+
+
+def _prefix(parts: Column, depth) -> Column:
+    return F.array_join(F.slice(parts, 1, depth), "/")
+
+
+def checkout_sizes(projects: DataFrame, repositories: DataFrame, path_listing: DataFrame) -> DataFrame:
+    """Per project: its distinct checkout paths, and the files and bytes the disk listing
+    holds under them (strictly below a path: ``path`` starts with it plus '/').
+
+    A file under two nested checkouts of one project counts once.  Paths compare exactly.
+
+    The listing is the large side, and one checkout may hold a large share of it.  It is
+    reduced first: each file contributes only its prefixes at the depths checkout paths
+    actually have (a handful of distinct depths, read back to the driver as plain
+    integers), and files are counted per prefix with a map-side aggregation, so a hot
+    checkout becomes one row before any shuffle.  Only those per-prefix totals meet the
+    checkout paths, whose nested members are dropped in favour of their outermost one.
+    """
+    members = projects.select(*MEMBERSHIP_KEY).distinct()
+    paths = (
+        members.join(repositories.select(*REPO_KEY, "repository_path"), REPO_KEY, "inner")
+        .where(F.col("repository_path").isNotNull())
+        .select("project", "repository_path")
+        .distinct()
+    )
+    path_parts = F.split(F.col("repository_path"), "/", -1)
+    depths = sorted(r[0] for r in paths.select(F.size(path_parts).alias("d")).distinct().collect())
+
+    file_parts = F.split(F.col("path"), "/", -1)
+    wanted = F.filter(F.array(*[F.lit(d) for d in depths]), lambda d: d < F.size(file_parts)) if depths else F.array()
+    per_prefix = (
+        path_listing.where(F.col("kind") == "file")
+        .select(F.explode(F.transform(wanted.cast("array<int>"), lambda d: _prefix(file_parts, d))).alias("repository_path"),
+                F.coalesce(F.col("size_bytes"), F.lit(0)).alias("size_bytes"))
+        .groupBy("repository_path")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"))
+    )
+
+    ancestors = paths.select(
+        "project",
+        "repository_path",
+        F.explode(
+            F.transform(F.sequence(F.lit(1), F.size(path_parts) - 1), lambda d: _prefix(path_parts, d))
+        ).alias("ancestor"),
+    ) if depths else paths.select("project", "repository_path", F.lit(None).cast("string").alias("ancestor"))
+    nested = ancestors.join(
+        paths.select("project", F.col("repository_path").alias("ancestor")), ["project", "ancestor"], "left_semi"
+    ).select("project", "repository_path")
+    outermost = paths.join(nested, ["project", "repository_path"], "left_anti")
+
+    sizes = outermost.join(per_prefix, "repository_path", "inner").groupBy("project").agg(
+        F.sum("files").alias("files"), F.sum("bytes").alias("bytes")
+    )
+    counts = paths.groupBy("project").agg(F.count(F.lit(1)).alias("checkout_paths"))
+    return counts.join(sizes, "project", "left").select(
+        "project",
+        F.col("checkout_paths").cast("bigint").alias("checkout_paths"),
+        F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )

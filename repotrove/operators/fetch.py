@@ -126,8 +126,9 @@ def apply_stamps(repositories: DataFrame, stamps: DataFrame) -> DataFrame:
     )
 
 
-def first_attempts(fetch_attempts: DataFrame, max_retries: int = 3) -> DataFrame:
-    """The first ``max_retries`` distinct attempts of each key, with their 1-based position.
+def first_attempts(fetch_attempts: DataFrame, max_retries: int = 3, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``max_retries`` distinct attempts of each key, with their 1-based position
+    (and the ``extra`` attempt columns).
 
     Only known outcomes count.  Copies of an attempt share (attempted_at, attempt_id), so
     a dense rank gives them one position and they collapse.  The filter on the rank lets
@@ -139,7 +140,7 @@ def first_attempts(fetch_attempts: DataFrame, max_retries: int = 3) -> DataFrame
     )
     return (
         fetch_attempts.where(F.col("outcome").isin(OUTCOMES))
-        .select(*REPO_KEY, "attempted_at", "attempt_id", "outcome")
+        .select(*REPO_KEY, "attempted_at", "attempt_id", "outcome", *extra)
         .withColumn("position", F.dense_rank().over(w))
         .where(F.col("position") <= max_retries)
     )
@@ -199,3 +200,26 @@ def pending_fetches(worklist: DataFrame, fetch_attempts: DataFrame, as_of: dt.da
         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
         "status",
     )
+
+
+def exhausted_report(fetch_attempts: DataFrame, max_retries: int = 3) -> DataFrame:
+    """Repositories whose clone used up its tries: the first ``max_retries`` known attempts
+    all ended in git_error.  Each comes with the time, worker and message of the last of
+    those attempts, which is where an operator starts looking.
+
+    Like ``retry_status``, only each key's first attempts travel to the reduction, so a
+    repository with a long failing history costs no more than one with three attempts.
+    """
+    first = first_attempts(fetch_attempts, max_retries, extra=("worker", "message"))
+    reduced = first.groupBy(*REPO_KEY).agg(
+        F.max("position").alias("tried"),
+        F.count(F.when(F.col("outcome") != RETRYABLE, True)).alias("decided"),
+        F.max_by(F.struct("attempted_at", "worker", "message"), F.col("position")).alias("last"),
+    )
+    return reduced.where((F.col("decided") == 0) & (F.col("tried") >= max_retries)).select(
+        *REPO_KEY,
+        F.col("tried").cast("bigint").alias("attempts"),
+        F.col("last.attempted_at").alias("last_attempted_at"),
+        F.col("last.worker").alias("last_worker"),
+        F.col("last.message").alias("last_message"),
+    )

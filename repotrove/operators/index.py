@@ -75,3 +75,34 @@ def current_index(repo_metadata: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*cols), F.col("crawled_at")).alias("latest"))
         .select("latest.*")
     )
+
+
+def renamed_repositories(repo_metadata: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Repositories (by repo_id) the index saw under two or more (owner, name) keys.
+
+    ``current_owner``/``current_name`` is the key of the latest crawl (a tie goes to the
+    greatest key by code point); ``tracked_names`` lists, as sorted 'owner/name' strings,
+    the keys of this repo_id that the catalog tracks.  A tracked key that is not the
+    current one points at a checkout under an old name.
+
+    Each (repo_id, key) is reduced to its latest sighting before the shuffle on repo_id,
+    and a repo_id carries only its own few names, so no group grows with the index.
+    """
+    sightings = repo_metadata.groupBy("repo_id", "owner_login", "name").agg(F.max("crawled_at").alias("seen_at"))
+    tracked = repositories.select(
+        F.col("repository_owner").alias("owner_login"), F.col("repository_name").alias("name")
+    ).distinct().withColumn("is_tracked", F.lit(True))
+    labelled = sightings.join(tracked, ["owner_login", "name"], "left")
+    key_text = F.concat(F.col("owner_login"), F.lit("/"), F.col("name"))
+    per_id = labelled.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("name_count"),
+        F.max_by(F.struct("owner_login", "name"), F.struct("seen_at", "owner_login", "name")).alias("current"),
+        F.array_sort(F.collect_list(F.when(F.col("is_tracked"), key_text))).alias("tracked_names"),
+    )
+    return per_id.where(F.col("name_count") >= 2).select(
+        "repo_id",
+        F.col("name_count").cast("bigint").alias("name_count"),
+        F.col("current.owner_login").alias("current_owner"),
+        F.col("current.name").alias("current_name"),
+        "tracked_names",
+    )

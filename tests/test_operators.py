@@ -286,3 +286,48 @@ def test_stamp_last_pulled_uses_latest_success_only(spark):
     got = rows_of(fetch.stamp_last_pulled(repos, attempts), "repository_name", "last_pulled")
     assert got == [("a", T0 + dt.timedelta(hours=1)), ("b", T0 - dt.timedelta(hours=1))]
     assert rows_of(fetch.stamp_last_pulled(repos, attempts, update=False), "repository_name", "last_pulled") == [("a", T0), ("b", T0)]
+
+
+def test_checkout_sizes_equals_brute_force(spark):
+    """Nested checkouts, a base path with '//', a file named like a checkout, NULL sizes."""
+    rng = random.Random(11)
+    dirs = ["/d/o/a", "/d/o/a/vendor/b", "/d//o/c", "/d/o/e", "/d/o/ab"]
+    listing = [("/d/o/a", "file", 5, T0)]  # a file where a checkout path is: not below it
+    for d in dirs:
+        for i in range(rng.randint(0, 6)):
+            listing.append((f"{d}/f{i}", "file", rng.choice([None, 1, 10, 100]), T0))
+        listing.append((f"{d}/sub", "dir", None, T0))
+    members = [("p", "o", "a"), ("p", "o", "b"), ("q", "o", "b"), ("q", "o", "c"), ("q", "o", "e"), ("r", "o", "x")]
+    paths = {"a": "/d/o/a", "b": "/d/o/a/vendor/b", "c": "/d//o/c", "e": None, "x": "/d/o/x"}
+    repos = spark.createDataFrame([("o", n, None, None, "u", p) for n, p in paths.items()], REPOSITORIES)
+    projects = spark.createDataFrame(members, PROJECTS)
+    files = [(p, s or 0) for p, kind, s, _ in listing if kind == "file"]
+    want = []
+    for project in sorted({m[0] for m in members}):
+        mine = {paths[n] for q, _, n in members if q == project and paths[n] is not None}
+        if not mine:
+            continue
+        under = [(f, s) for f, s in files if any(f.startswith(c + "/") for c in mine)]
+        want.append((project, len(mine), len(under), sum(s for _, s in under)))
+    got = audit.checkout_sizes(projects, repos, spark.createDataFrame(listing, PATH_LISTING))
+    assert rows_of(got, "project", "checkout_paths", "files", "bytes") == want
+
+
+@pytest.mark.parametrize("seed,max_retries", [(4, 3), (5, 2)])
+def test_exhausted_report_equals_brute_force(spark, seed, max_retries):
+    log = random_log(seed)
+    for row in log:
+        row["message"] = f"error on {row['worker']}" if row["outcome"] == "git_error" else None
+    df = spark.createDataFrame([Row(**r) for r in log], FETCH_ATTEMPTS)
+    want = []
+    spent = {(o, n) for o, n, _, status, _ in brute_retry_status(log, max_retries, 60) if status == "exhausted"}
+    for owner, name in sorted(spent):
+        mine = {a["attempt_id"]: a for a in log if (a["repository_owner"], a["repository_name"]) == (owner, name)
+                and a["outcome"] in fetch.OUTCOMES}
+        last = sorted(mine.values(), key=lambda a: (a["attempted_at"], a["attempt_id"]))[max_retries - 1]
+        want.append((owner, name, max_retries, last["attempted_at"], last["worker"], last["message"]))
+    got = rows_of(
+        fetch.exhausted_report(df, max_retries),
+        "repository_owner", "repository_name", "attempts", "last_attempted_at", "last_worker", "last_message",
+    )
+    assert got == want and want
