@@ -102,3 +102,8 @@ def retry_exhausted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories whose clone used up its three tries, with the last attempt's time,
     worker and error message."""
     return fetch.exhausted_report(_read(spark, tables_dir, "fetch_attempts"), max_retries=3)
+
+
+def retry_exhausted_by_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch worker: repositories it left with spent retries, and its most common last error."""
+    return fetch.exhausted_by_worker(_read(spark, tables_dir, "fetch_attempts"), max_retries=3)

@@ -223,3 +223,24 @@ def exhausted_report(fetch_attempts: DataFrame, max_retries: int = 3) -> DataFra
         F.col("last.worker").alias("last_worker"),
         F.col("last.message").alias("last_message"),
     )
+
+
+def exhausted_by_worker(fetch_attempts: DataFrame, max_retries: int = 3) -> DataFrame:
+    """Per worker that made the last attempt of an exhausted repository: how many such
+    repositories it has, and its most common last error message (NULL messages aside; a
+    tie goes to the smallest message by code point), to spot a broken fetcher.
+
+    Messages are counted per (worker, message) first, an aggregation that combines map
+    side and spreads a busy worker over many keys; each worker then keeps one row.
+    """
+    per_message = (
+        exhausted_report(fetch_attempts, max_retries)
+        .groupBy(F.col("last_worker").alias("worker"), F.col("last_message").alias("message"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ranking = F.when(F.col("message").isNotNull(), F.struct((-F.col("n")).alias("rank"), F.col("message")))
+    return per_message.groupBy("worker").agg(
+        F.sum("n").cast("bigint").alias("exhausted"),
+        F.min_by(F.col("message"), ranking).alias("top_message"),
+        F.max(F.when(F.col("message").isNotNull(), F.col("n"))).cast("bigint").alias("top_message_count"),
+    )

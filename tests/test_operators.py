@@ -331,3 +331,17 @@ def test_exhausted_report_equals_brute_force(spark, seed, max_retries):
         "repository_owner", "repository_name", "attempts", "last_attempted_at", "last_worker", "last_message",
     )
     assert got == want and want
+
+
+def test_exhausted_by_worker_ties_and_null_messages(spark):
+    def spent(owner, worker, message):
+        return [
+            Row(attempt_id=hash((owner, i)) & 0xFFFFFF, repository_owner=owner, repository_name="r",
+                attempted_at=T0 + dt.timedelta(minutes=i), outcome="git_error", clone_url="u", repository_path="p",
+                worker=worker if i == 2 else "early", message=message if i == 2 else "first tries", logged_at=T0)
+            for i in range(3)
+        ]
+    log = spent("a", "w1", "zeta") + spent("b", "w1", "alpha") + spent("c", "w1", None) + spent("d", "w2", None)
+    got = rows_of(fetch.exhausted_by_worker(spark.createDataFrame(log, FETCH_ATTEMPTS)), "worker", "exhausted", "top_message", "top_message_count")
+    # w1: 'alpha' and 'zeta' tie once each, the smaller wins; w2 only has NULL messages
+    assert got == [("w1", 3, "alpha", 1), ("w2", 1, None, None)]
