@@ -4,11 +4,13 @@ A location is any folder a Hadoop file system can reach.  Each table is the fold
 ``<location>/<table>.parquet``, so a folder of exported tables is itself a catalog.
 
 Parquet has no row-level update, so every change computes a table's next contents and
-replaces it whole.  The new contents are first cut from their lineage with a reliable
-``checkpoint`` (written under ``spark.checkpoint.dir``): the old files can then be
-overwritten even though the new rows were computed from them, and a lost executor
-recomputes its share from the checkpoint rather than from files that are gone.  One
-writer per catalog is assumed.
+replaces it whole.  When the new contents are computed from the table itself, they are
+first written in full to a work copy under ``spark.checkpoint.dir`` and the table is then
+overwritten from that copy.  The copy cuts the lineage, so the old files can be replaced
+even though the new rows came from them, and a lost executor recomputes its share from
+the copy rather than from files that are gone.  If the final overwrite fails, the error
+names the work copy, which holds the complete new table.  One writer per catalog is
+assumed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repotrove.functions.columns import conform
 from repotrove.schemas import CATALOG_TABLES
-from repotrove.session import ensure_checkpoint_dir, new_work_location
+from repotrove.session import new_work_location
 from repotrove.sources.tables import path_exists, read_table, table_path
 
 
@@ -25,6 +27,11 @@ class CatalogMissing(RuntimeError):
     """Raised before any work when a location does not hold all three catalog tables."""
 
 
+class CatalogWriteFailed(RuntimeError):
+    """Raised when replacing a table failed after its new contents were saved; the message
+    names the folder holding them."""
+
+
 class Catalog:
     """Handle on the catalog at ``location``.
 
@@ -77,11 +84,19 @@ class Catalog:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table's contents with ``df`` and return a scan of what was written."""
-        rows = conform(df, CATALOG_TABLES[name])
-        if self._owns(name):
-            ensure_checkpoint_dir(self.spark)
-            rows = rows.checkpoint(eager=True)
-        rows.write.mode("overwrite").parquet(self.path(name))
+        schema = CATALOG_TABLES[name]
+        rows = conform(df, schema)
+        if not self._owns(name):
+            rows.write.mode("overwrite").parquet(self.path(name))
+            return self.read(name)
+        work = new_work_location(self.spark, f"next-{name}")
+        rows.write.mode("errorifexists").parquet(work)
+        try:
+            self.spark.read.schema(schema).parquet(work).write.mode("overwrite").parquet(self.path(name))
+        except Exception as exc:
+            raise CatalogWriteFailed(
+                f"replacing {self.path(name)} failed; its new contents are complete at {work}"
+            ) from exc
         return self.read(name)
 
     def create_missing(self) -> list[str]:

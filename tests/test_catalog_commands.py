@@ -156,3 +156,27 @@ def test_plan_has_no_python_function_or_cartesian_product(spark, data_root, name
     plan = text.getvalue()
     assert "Physical Plan" in plan
     assert not [word for word in FORBIDDEN if word in plan], plan
+
+
+def test_failed_overwrite_keeps_the_new_contents(spark, catalog, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from repotrove.sources.catalog import CatalogWriteFailed
+
+    plans.init_catalog(catalog)
+    catalog.write("projects", spark.createDataFrame([("p", "o", "a")], PROJECTS))
+    target = catalog.path("projects")
+    real_parquet = DataFrameWriter.parquet
+
+    def failing(self, path, *args, **kwargs):
+        if path == target:
+            raise OSError("disk went away")  # stands in for a storage failure during the overwrite
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    grown = catalog.read("projects").unionByName(spark.createDataFrame([("p", "o", "b")], PROJECTS))
+    with pytest.raises(CatalogWriteFailed) as raised:
+        catalog.write("projects", grown)
+    monkeypatch.undo()
+    work = str(raised.value).rsplit(" at ", 1)[1]
+    assert rows(spark.read.parquet(work)) == [("p", "o", "a"), ("p", "o", "b")]
