@@ -44,6 +44,8 @@ class Catalog:
         self.spark = spark
         self.location = location.rstrip("/")
         self.base = base
+        # tables known to exist here; with one writer per catalog a table never disappears
+        self._present: set[str] = set()
 
     @classmethod
     def branch(cls, spark: SparkSession, base_location: str, label: str = "catalog") -> "Catalog":
@@ -54,7 +56,9 @@ class Catalog:
         return table_path(self.location, name)
 
     def _owns(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        if name not in self._present and path_exists(self.spark, self.path(name)):
+            self._present.add(name)
+        return name in self._present
 
     def has_table(self, name: str) -> bool:
         return self._owns(name) or (self.base is not None and self.base.has_table(name))
@@ -88,6 +92,7 @@ class Catalog:
         rows = conform(df, schema)
         if not self._owns(name):
             rows.write.mode("overwrite").parquet(self.path(name))
+            self._present.add(name)
             return self.read(name)
         work = new_work_location(self.spark, f"next-{name}")
         rows.write.mode("errorifexists").parquet(work)
@@ -105,6 +110,7 @@ class Catalog:
         for name, schema in CATALOG_TABLES.items():
             if not self.has_table(name):
                 self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
+                self._present.add(name)
                 created.append(name)
         return created
 
