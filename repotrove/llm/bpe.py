@@ -23,12 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotrove.llm.work import materialise
+from repotrove.llm.work import materialise_by
 
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS = "byte_bpe_multi_50k.tiktoken"
 # Distinct words that one task remembers before it starts afresh; a forgotten word is encoded again.
 REMEMBERED = 1_000_000
+# Text of the documents that are put together in one go.
+CHUNK_CHARS = 8_000_000
 DOCUMENTS = -1
 
 
@@ -67,11 +69,18 @@ def index_words(keys: pd.Series, texts: pd.Series, chunk: int, slices: int) -> I
         yield chunk, int(part[some[0]]), None, pack(np.array([len(w) for w in own])), zlib.compress(b"".join(own), 1), None
 
 
-def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", ranks: dict[bytes, int] | None = None) -> DataFrame:
+def decode(tokens: bytes, table: dict[int, bytes]) -> bytes:
+    """The bytes that ids stand for, looked up in the token table."""
+    return b"".join(map(table.__getitem__, np.frombuffer(tokens, "<u4").tolist()))
+
+
+def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", ranks: dict[bytes, int] | None = None,
+                     decoded: bool = False) -> DataFrame:
     """One row (key, tokens) per row of ``docs``: the ids of the whole text as little-endian 32-bit integers.
 
     ``numpy.frombuffer(tokens, "<u4")`` reads them.  The ids are those of tiktoken without special
     tokens.  A null or empty text has none; repeated rows all return; other columns are ignored.
+    With ``decoded`` there is a third column of that name: the bytes that the ids decode to.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(frozenset((ranks or read_ranks()).items()))  # a vocabulary, well below 100 MB
@@ -79,12 +88,15 @@ def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     kind = docs.schema[key].dataType.simpleString()
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for n, batch in enumerate(batches):
-            rows = index_words(batch.iloc[:, 0].astype(object), batch.iloc[:, 1], (TaskContext.get().partitionId() << 32) + n, slices)
-            yield pd.DataFrame(rows, columns=["chunk", "slice", "keys", "lengths", "data", "slices"])
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for _, part in batch.groupby(batch.iloc[:, 1].str.len().fillna(0).cumsum() // CHUNK_CHARS):
+                rows = index_words(part.iloc[:, 0].astype(object), part.iloc[:, 1], chunk, slices)
+                yield pd.DataFrame(rows, columns=["chunk", "slice", "keys", "lengths", "data", "slices"])
+                chunk += 1
 
-    indexed = materialise(docs.select(key, text).mapInPandas(
-        index, f"chunk long, slice int, keys array<{kind}>, lengths binary, data binary, slices binary"), "words")
+    indexed = materialise_by(docs.select(key, text).mapInPandas(
+        index, f"chunk long, slice int, keys array<{kind}>, lengths binary, data binary, slices binary"), "words", "chunk")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, known = encoder(shared.value), {}
@@ -117,6 +129,7 @@ def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
             ids = np.concatenate([unpack(x) for x in words["data"]])
             first, length = np.zeros_like(count), np.zeros_like(count)
             first[order], length[order] = np.cumsum(count) - count, count
+        table = {i: token for token, i in shared.value} if decoded else {}
         tokens, end = [], np.cumsum(sizes)
         for start, stop in zip(end - sizes, end):
             own = codes[start:stop]
@@ -124,10 +137,12 @@ def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
                 n = length[own]
                 own = ids[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
             tokens.append(own.astype("<u4").tobytes())
-        return pd.DataFrame({key: pd.Series(list(batch["keys"]), dtype=object), "tokens": tokens})
+        out = pd.DataFrame({key: pd.Series(list(batch["keys"]), dtype=object), "tokens": tokens})
+        return out.assign(decoded=[decode(t, table) for t in tokens]) if decoded else out
 
     batches = indexed.where(F.col("slice") == DOCUMENTS)
-    return batches.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInPandas(reassemble, f"`{key}` {kind}, tokens binary")
+    return batches.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInPandas(
+        reassemble, f"`{key}` {kind}, tokens binary" + ", decoded binary" * decoded)
 
 
 def decode_documents(encoded: DataFrame, *, tokens: str = "tokens", ranks: dict[bytes, int] | None = None) -> DataFrame:
@@ -135,16 +150,14 @@ def decode_documents(encoded: DataFrame, *, tokens: str = "tokens", ranks: dict[
     shared = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in (ranks or read_ranks()).items()})
 
     @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
-        table = shared.value.__getitem__
-        return column.map(lambda t: b"".join(map(table, np.frombuffer(t, "<u4").tolist())), na_action="ignore")
+    def decoded(column: pd.Series) -> pd.Series:
+        return column.map(lambda t: decode(t, shared.value), na_action="ignore")
 
-    return encoded.withColumn("decoded", decode(tokens))
+    return encoded.withColumn("decoded", decoded(tokens))
 
 
 def token_digests(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, n_tokens, and the digests of its ids and of the text they decode to."""
-    decoded = decode_documents(encode_documents(docs, key=key, text=text))
-    return decoded.select(
+    return encode_documents(docs, key=key, text=text, decoded=True).select(
         key, (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

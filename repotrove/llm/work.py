@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from repotrove.session import new_work_location
@@ -16,3 +18,13 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     path = new_work_location(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialise_by(df: DataFrame, label: str, column: str) -> DataFrame:
+    """Like ``materialise``, with the rows bucketed by ``column``: joining or grouping by it moves none of them."""
+    spark = df.sparkSession
+    table, buckets = f"work_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("compression", "zstd").bucketBy(buckets, column).saveAsTable(table, path=new_work_location(spark, label))
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay, as the table has a path of its own
+    return written
