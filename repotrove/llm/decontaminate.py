@@ -27,7 +27,9 @@ RUN = 5
 # Text of the items that are indexed, and sent to the executors, together.
 INDEX_CHARS = 16_000_000
 # Passages that are scored together.
-CANDIDATES = 20_000
+CANDIDATES = 10_000
+# Bytes of text that a task searches at a time.
+PIECE_BYTES = 8_000_000
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
@@ -36,6 +38,14 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.utf8_trim(plain, " "), " ")
 
 
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in pieces of about PIECE_BYTES of text in their second column."""
+    piece = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // PIECE_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
+    for start, stop in zip(starts, starts[1:]):
+        yield batch.slice(start, stop - start)
+
+
 @dataclass
 class Item:
     """An item's number, the ids of its distinct words with their scores, and its runs of words."""
@@ -188,7 +198,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, indexes = shared.value
             vocabulary = pa.array(vocabulary, pa.string())
-            for batch in batches:
+            for batch in (piece for batch in batches for piece in pieces(batch)):
                 words = split_words(batch.column(1))
                 ids = pc.fill_null(pc.index_in(words.flatten(), vocabulary), -1).to_numpy()
                 offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
