@@ -9,9 +9,10 @@ from repotrove.sources.catalog import Catalog
 
 
 def init_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the missing catalog tables in ``tables_dir`` (none, if all three exist) and
-    report each table's row count.  Existing rows are never touched."""
-    return plans.init_catalog(Catalog(spark, tables_dir))
+    """Create the missing catalog tables in ``tables_dir`` (none, if all three exist), register
+    them for SQL and report each table's row count.  Existing rows are never touched."""
+    catalog = Catalog(spark, tables_dir)
+    return plans.init_catalog(catalog, database=catalog.database)
 
 
 def catalog_exists(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,11 +26,11 @@ def derive_path(df: DataFrame, basepath: str = "./scratch") -> DataFrame:
 def latest_staged(staged: DataFrame) -> DataFrame:
     """One row per repository key: the clone URL of its latest staged row.
 
-    Ties on query_timestamp go to the greatest project by code point.  An aggregation, so
-    each partition reduces its rows before the shuffle.
+    Ties on query_timestamp go to the greatest project by code point, then to the greatest
+    URL.  An aggregation, so each partition reduces its rows before the shuffle.
     """
     return staged.groupBy(*REPO_KEY).agg(
-        F.max_by(F.col("clone_url"), F.struct("query_timestamp", "project")).alias("clone_url")
+        F.max_by(F.col("clone_url"), F.struct("query_timestamp", "project", "clone_url")).alias("clone_url")
     )
 
 

@@ -125,11 +125,16 @@ def clean_catalog(catalog: Catalog) -> DataFrame:
 
 
 def mirror_staging(catalog: Catalog, basepath: str = "./scratch") -> DataFrame:
-    """Make the catalog mirror staging: sync (every project), add, then clean."""
-    sync_catalog(catalog)
-    add_staged(catalog, basepath)
-    repositories = clean_catalog(catalog)
-    return catalog_state(catalog.read("projects"), repositories)
+    """Make the catalog mirror staging, as sync (every project), add and clean in turn would.
+
+    What they leave does not depend on the old catalog, so it is staging added to an empty one,
+    and each table is written once."""
+    catalog.require()
+    nothing = F.lit(False)
+    new_projects, new_repositories = curate.add_staged_rows(
+        catalog.read("projects").where(nothing), catalog.read("repositories").where(nothing), catalog.read("query_results"), basepath, False
+    )
+    return catalog_state(catalog.write("projects", new_projects), catalog.write("repositories", new_repositories))
 
 
 def sync_and_clean(catalog: Catalog, project: str | None = None, keep_state: bool = False) -> DataFrame:

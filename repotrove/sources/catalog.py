@@ -4,32 +4,34 @@ A location is any folder a Hadoop file system can reach.  Each table is the fold
 ``<location>/<table>.parquet``, so a folder of exported tables is itself a catalog.
 
 Parquet has no row-level update, so every change computes a table's next contents and
-replaces it whole.  When the new contents are computed from the table itself, they are
-first written in full to a work copy under ``spark.checkpoint.dir`` and the table is then
-overwritten from that copy.  The copy cuts the lineage, so the old files can be replaced
-even though the new rows came from them, and a lost executor recomputes its share from
-the copy rather than from files that are gone.  If the final overwrite fails, the error
-names the work copy, which holds the complete new table.  One writer per catalog is
-assumed.
+replaces it whole.  The new contents are written once, to ``<table>.next`` beside the
+table; only when they are complete do the folders change places, by renaming.  A process
+that dies at any point leaves either all old rows or all new ones, and the next handle
+on the catalog finishes or undoes a half-done change.  The contents before the change stay
+as ``<table>.previous`` until the next one, unless this handle had written them itself.
+One writer per catalog is assumed, and a file system whose renames are atomic.
 """
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repotrove.functions.columns import conform
 from repotrove.schemas import CATALOG_TABLES
 from repotrove.session import new_work_location
-from repotrove.sources.tables import path_exists, read_table, table_path
+from repotrove.sources.files import delete, move, path_exists, same_path
+from repotrove.sources.tables import read_table, table_path
 
 
 class CatalogMissing(RuntimeError):
     """Raised before any work when a location does not hold all three catalog tables."""
 
 
-class CatalogWriteFailed(RuntimeError):
-    """Raised when replacing a table failed after its new contents were saved; the message
-    names the folder holding them."""
+class NameTaken(RuntimeError):
+    """Raised when a table's SQL name already stands for another location."""
 
 
 class Catalog:
@@ -46,6 +48,8 @@ class Catalog:
         self.base = base
         # tables known to exist here; with one writer per catalog a table never disappears
         self._present: set[str] = set()
+        # tables whose current contents this handle wrote, and may therefore delete
+        self._written: set[str] = set()
 
     @classmethod
     def branch(cls, spark: SparkSession, base_location: str, label: str = "catalog") -> "Catalog":
@@ -55,11 +59,30 @@ class Catalog:
     def path(self, name: str) -> str:
         return table_path(self.location, name)
 
+    @property
+    def database(self) -> str:
+        """A name for the SQL database of this catalog; each location has its own."""
+        return f"catalog_{zlib.crc32(self.location.encode()):08x}"
+
+    def _aside(self, name: str, role: str) -> str:
+        return f"{self.location}/{name}.{role}"
+
     def _owns(self, name: str) -> bool:
-        if name not in self._present and path_exists(self.spark, self.path(name)):
-            self._present.add(name)
+        if name not in self._present:
+            self._recover(name)
+            if path_exists(self.spark, self.path(name)):
+                self._present.add(name)
         return name in self._present
 
+    def _recover(self, name: str) -> None:
+        """Finish or undo a change that was interrupted while its folders changed places."""
+        if path_exists(self.spark, self.path(name)):
+            return
+        if path_exists(self.spark, f"{self._aside(name, 'next')}/_SUCCESS"):
+            move(self.spark, self._aside(name, "next"), self.path(name))
+        elif path_exists(self.spark, self._aside(name, "previous")):
+            move(self.spark, self._aside(name, "previous"), self.path(name))
+
     def has_table(self, name: str) -> bool:
         return self._owns(name) or (self.base is not None and self.base.has_table(name))
 
@@ -88,20 +111,20 @@ class Catalog:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table's contents with ``df`` and return a scan of what was written."""
-        schema = CATALOG_TABLES[name]
-        rows = conform(df, schema)
-        if not self._owns(name):
-            rows.write.mode("overwrite").parquet(self.path(name))
-            self._present.add(name)
-            return self.read(name)
-        work = new_work_location(self.spark, f"next-{name}")
-        rows.write.mode("errorifexists").parquet(work)
-        try:
-            self.spark.read.schema(schema).parquet(work).write.mode("overwrite").parquet(self.path(name))
-        except Exception as exc:
-            raise CatalogWriteFailed(
-                f"replacing {self.path(name)} failed; its new contents are complete at {work}"
-            ) from exc
+        table, following, previous = self.path(name), self._aside(name, "next"), self._aside(name, "previous")
+        replaces = self._owns(name)
+        if replaces and path_exists(self.spark, previous):
+            if path_exists(self.spark, following):  # left by an interrupted write
+                move(self.spark, following, self._aside(name, f"abandoned-{uuid.uuid4().hex}"))
+            move(self.spark, previous, following)  # the oldest contents make room for the newest
+        conform(df, CATALOG_TABLES[name]).write.mode("overwrite").parquet(following)
+        if replaces:
+            move(self.spark, table, previous)
+        move(self.spark, following, table)
+        if name in self._written:
+            delete(self.spark, previous)
+        self._present.add(name)
+        self._written.add(name)
         return self.read(name)
 
     def create_missing(self) -> list[str]:
@@ -111,6 +134,7 @@ class Catalog:
             if not self.has_table(name):
                 self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
                 self._present.add(name)
+                self._written.add(name)
                 created.append(name)
         return created
 
@@ -118,14 +142,16 @@ class Catalog:
         """Register the three tables in ``database`` so SQL can name them; rows stay where they are.
 
         Session catalogs may not outlive the session, so a new session calls this (or
-        ``init_catalog``) again to attach the same tables, rows intact.
+        ``init_catalog``) again to attach the same tables, rows intact.  A name that already
+        stands for another table is left alone and fails the call.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name, schema in CATALOG_TABLES.items():
             location = self.path(name) if self._owns(name) or self.base is None else self.base.path(name)
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             escaped = location.replace("'", "\\'")
-            self.spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-            self.spark.sql(
-                f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet LOCATION '{escaped}'"
-            )
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet LOCATION '{escaped}'")
+            found = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where("col_name = 'Location'").first()
+            if found is None or not same_path(self.spark, found["data_type"], location):
+                raise NameTaken(f"{database}.{name} is another table: {found and found['data_type']}")
+            self.spark.catalog.refreshTable(f"`{database}`.`{name}`")

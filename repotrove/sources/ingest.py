@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from repotrove.operators.fetch import OUTCOMES
 from repotrove.operators.search import unusable_hits
 from repotrove.schemas import FETCH_ATTEMPTS, HITS, REPO_METADATA
-from repotrove.sources.tables import path_exists, read_checked
+from repotrove.sources.files import path_exists
+from repotrove.sources.tables import read_checked
 
 
 def _blank(name: str):

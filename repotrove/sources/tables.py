@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from repotrove.schemas import ALL_TABLES
+from repotrove.sources.files import open_path
 
 
 class SchemaMismatch(ValueError):
@@ -18,17 +23,6 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists; an empty table folder counts."""
-    try:
-        spark.read.schema("x STRING").parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan table ``name`` under ``location`` with its declared schema (no inference)."""
     return spark.read.schema(schema or ALL_TABLES[name]).parquet(table_path(location, name))
@@ -41,12 +35,24 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan ``path`` with ``schema`` after checking that every file carries exactly those columns.
 
-    The footers of all files are merged (a distributed metadata pass), so a file with a
-    missing, extra or retyped column fails the read instead of silently yielding NULLs.
+    Tasks read the footer of each file and return only the files that differ, so a file with
+    a missing, extra or retyped column fails the read instead of silently yielding NULLs.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    if _shape(found) != _shape(schema):
-        raise SchemaMismatch(
-            f"{path}: expected columns {_shape(schema)}, found {_shape(found)}"
-        )
+    expected = _shape(schema)
+
+    def differing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["path"]:
+                system, place = open_path(file)
+                with system.open_input_file(place) as stream:
+                    shape = _shape(from_arrow_schema(read_schema(stream), prefer_timestamp_ntz=True))
+                if shape != expected:
+                    found.append((file, str(shape)))
+            yield pd.DataFrame(found, columns=["path", "found"])
+
+    files = spark.read.format("binaryFile").load(path).select("path")
+    wrong = files.mapInPandas(differing, "path string, found string").orderBy("path").first()
+    if wrong:
+        raise SchemaMismatch(f"{wrong['path']}: expected columns {expected}, found {wrong['found']}")
     return spark.read.schema(schema).parquet(path)

@@ -10,6 +10,7 @@ import datetime as dt
 import inspect
 import io
 import os
+import uuid
 
 import pytest
 
@@ -158,25 +159,73 @@ def test_plan_has_no_python_function_or_cartesian_product(spark, data_root, name
     assert not [word for word in FORBIDDEN if word in plan], plan
 
 
-def test_failed_overwrite_keeps_the_new_contents(spark, catalog, monkeypatch):
-    from pyspark.sql.readwriter import DataFrameWriter
+class Stopped(Exception):
+    """Stands in for a process that dies."""
 
-    from repotrove.sources.catalog import CatalogWriteFailed
+
+@pytest.mark.parametrize("writes_before", [0, 1, 2])
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_a_write_that_stops_midway_leaves_all_old_or_all_new_rows(spark, catalog, monkeypatch, writes_before, moves):
+    from repotrove.sources import catalog as store
 
     plans.init_catalog(catalog)
-    catalog.write("projects", spark.createDataFrame([("p", "o", "a")], PROJECTS))
-    target = catalog.path("projects")
-    real_parquet = DataFrameWriter.parquet
-
-    def failing(self, path, *args, **kwargs):
-        if path == target:
-            raise OSError("disk went away")  # stands in for a storage failure during the overwrite
-        return real_parquet(self, path, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
-    grown = catalog.read("projects").unionByName(spark.createDataFrame([("p", "o", "b")], PROJECTS))
-    with pytest.raises(CatalogWriteFailed) as raised:
-        catalog.write("projects", grown)
+    old = [("p", "o", "old")]
+    for _ in range(writes_before + 1):  # by other processes, whose files this one must not delete
+        Catalog(spark, catalog.location).write("projects", spark.createDataFrame(old, PROJECTS))
+    made = []
+
+    def stopping(session, source, target):
+        if len(made) == moves:
+            raise Stopped
+        made.append(target)
+        real_move(session, source, target)
+
+    real_move = store.move
+    monkeypatch.setattr(store, "move", stopping)
+    grown = catalog.read("projects").unionByName(spark.createDataFrame([("p", "o", "new")], PROJECTS))
+    with contextlib.suppress(Stopped):
+        Catalog(spark, catalog.location).write("projects", grown)
     monkeypatch.undo()
-    work = str(raised.value).rsplit(" at ", 1)[1]
-    assert rows(spark.read.parquet(work)) == [("p", "o", "a"), ("p", "o", "b")]
+    found = rows(Catalog(spark, catalog.location).require().read("projects"))
+    assert found in (old, [("p", "o", "new"), *old])
+    # the catalog is whole again: the next write goes through
+    assert rows(Catalog(spark, catalog.location).write("projects", spark.createDataFrame(old, PROJECTS))) == old
+
+
+def test_a_handle_leaves_no_copy_of_what_it_wrote_itself(spark, catalog):
+    plans.init_catalog(catalog)
+    for name in ("a", "b", "c"):
+        catalog.write("projects", spark.createDataFrame([("p", "o", name)], PROJECTS))
+    assert sorted(os.listdir(catalog.location)) == ["projects.parquet", "query_results.parquet", "repositories.parquet"]
+
+
+def test_registered_tables_are_read_by_name_and_never_replace_another(spark, catalog):
+    from repotrove.sources.catalog import NameTaken
+
+    plans.init_catalog(catalog)
+    catalog.write("projects", spark.createDataFrame([("p", "o", "a")], PROJECTS))
+    database = f"test_{uuid.uuid4().hex}"
+    catalog.register(database)
+    Catalog(spark.newSession(), catalog.location).register(database)
+    assert rows(spark.table(f"{database}.projects")) == [("p", "o", "a")]
+    other = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {other}")
+    spark.range(3).write.saveAsTable(f"{other}.projects")
+    with pytest.raises(NameTaken):
+        catalog.register(other)
+    assert spark.table(f"{other}.projects").count() == 3
+
+
+@pytest.mark.parametrize("missing", ["projects", "repositories", "query_results"])
+def test_jobs_that_read_the_catalog_fail_without_one_of_its_tables(spark, data_root, scratch, missing):
+    for table in os.listdir(os.path.join(data_root, "odd")):
+        if table != f"{missing}.parquet":
+            os.symlink(os.path.join(data_root, "odd", table), os.path.join(scratch, table))
+    needs = [download_jobs.checkout_state, download_jobs.fetch_plan_all_projects, download_jobs.pending_fetches, search_jobs.index_renames,
+             search_jobs.stage_search_python, audit_jobs.checkout_size_by_project, audit_jobs.project_summary, catalog_jobs.sync_catalog,
+             catalog_jobs.add_staged, catalog_jobs.clean_catalog, catalog_jobs.mirror_staging]
+    before = sorted(os.listdir(scratch))
+    for job in needs:
+        with pytest.raises(CatalogMissing):
+            job(spark, scratch)
+    assert sorted(os.listdir(scratch)) == before

@@ -42,9 +42,9 @@ def test_mirror_makes_the_catalog_equal_staging(spark, members, staged, repos):
 
     want_members = sorted({(p, o, n) for p, o, n, *_ in stage})
     latest = {}
-    for p, o, n, _, ts, url in stage:  # the latest staged row wins, ties to the greatest project
-        if (o, n) not in latest or (ts, p) > latest[(o, n)][0]:
-            latest[(o, n)] = ((ts, p), url)
+    for p, o, n, _, ts, url in stage:  # the latest staged row wins, ties to the greatest project, then URL
+        if (o, n) not in latest or (ts, p, url) > latest[(o, n)][0]:
+            latest[(o, n)] = ((ts, p, url), url)
     want_repos = sorted((o, n, url, f"/base/{o}/{n}") for (o, n), (_, url) in latest.items())
     got_members = sorted(tuple(r) for r in catalog.read("projects").collect())
     got_repos = sorted(
