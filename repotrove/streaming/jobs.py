@@ -11,7 +11,7 @@ from repotrove.operators.search import usable_hits
 from repotrove.schemas import FETCH_ATTEMPTS, HITS, REPO_KEY
 from repotrove.sources.catalog import Catalog
 from repotrove.sources.ingest import append_attempts
-from repotrove.streaming.source import merge_keyed, read_keyed, run_until_caught_up, stream_table
+from repotrove.streaming.source import KeyedState, run_until_caught_up, stream_table
 
 FIRST_ATTEMPTS = T.StructType(
     [
@@ -80,12 +80,9 @@ def retry_status_stream(
     rows per key and partition before its shuffle.
     """
     combine = _first_n(max_retries)
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        merge_keyed(batch.sparkSession, state, combine(batch), REPO_KEY, combine)
-
-    run_until_caught_up(stream_table(spark, source, FETCH_ATTEMPTS), handle, checkpoint)
-    first = fetch.first_attempts(read_keyed(spark, state, FIRST_ATTEMPTS), max_retries)
+    firsts = KeyedState(state, FIRST_ATTEMPTS, combine)
+    run_until_caught_up(stream_table(spark, source, FETCH_ATTEMPTS), lambda batch, number: firsts.fold(combine(batch), number), checkpoint)
+    first = fetch.first_attempts(firsts.read(spark), max_retries)
     return fetch.retry_status_from_first(first, max_retries, initial_delay)
 
 
@@ -96,21 +93,14 @@ def _latest(rows: DataFrame) -> DataFrame:
 def last_pulled_stream(spark: SparkSession, catalog: Catalog, source: str, state: str, checkpoint: str) -> DataFrame:
     """Keep the catalog's last pull times current while successful attempts stream in.
 
-    The state holds each key's latest successful attempt.  Each micro-batch folds its own
-    latest successes into it and writes the merged times of the keys it touched to the
-    repositories table; replaying a batch writes the same times again.
+    The state holds each key's latest successful attempt.  The repositories table is written
+    once, when the stream has caught up.
     """
     catalog.require()
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        session = batch.sparkSession
-        stamps = fetch.latest_success(batch)
-        merge_keyed(session, state, stamps, REPO_KEY, _latest)
-        touched = read_keyed(session, state, LATEST_SUCCESS).join(stamps.select(*REPO_KEY), REPO_KEY, "left_semi")
-        catalog.write("repositories", fetch.apply_stamps(catalog.read("repositories"), touched))
-
-    run_until_caught_up(stream_table(spark, source, FETCH_ATTEMPTS), handle, checkpoint)
-    return catalog.read("repositories")
+    latest = KeyedState(state, LATEST_SUCCESS, _latest)
+    run_until_caught_up(
+        stream_table(spark, source, FETCH_ATTEMPTS), lambda batch, number: latest.fold(fetch.latest_success(batch), number), checkpoint)
+    return catalog.write("repositories", fetch.apply_stamps(catalog.read("repositories"), latest.read(spark)))
 
 
 def _last_hit(rows: DataFrame) -> DataFrame:
@@ -127,13 +117,13 @@ def stage_runs_stream(spark: SparkSession, source: str, search_runs: DataFrame,
     Per run and repository the highest-ranked hit within head is kept; hits of unknown
     runs are ignored and hits without an owner or name are left out.
     """
+    last = KeyedState(state, RUN_HITS, _last_hit)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        usable = usable_hits(batch, search_runs).select(*RUN_HITS.fieldNames())
-        merge_keyed(batch.sparkSession, state, _last_hit(usable), RUN_HIT_KEY, _last_hit)
+    def handle(batch: DataFrame, number: int) -> None:
+        last.fold(_last_hit(usable_hits(batch, search_runs).select(*RUN_HITS.fieldNames())), number)
 
     run_until_caught_up(stream_table(spark, source, HITS), handle, checkpoint)
-    return read_keyed(spark, state, RUN_HITS).select(
+    return last.read(spark).select(
         "run_id",
         "project",
         F.col("owner_login").alias("repository_owner"),

@@ -1,4 +1,4 @@
-"""Streaming scans and keyed state tables kept by micro-batches."""
+"""Streaming scans, and tables of state that micro-batches keep."""
 
 from __future__ import annotations
 
@@ -6,16 +6,14 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repotrove.session import ensure_checkpoint_dir
-from repotrove.sources.tables import path_exists
+from repotrove.sources.files import delete, names_in, path_exists
 
 _GLOB = re.compile(r"[{}\[\]*?\\]")
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the Parquet files at ``path`` (a folder or a single file), oldest file first.
 
     A path without glob characters is given as a one-name glob, which the file source
@@ -31,51 +29,41 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files
     )
 
 
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+class KeyedState:
+    """A table of one row set per key that micro-batches keep up to date.
 
-
-def merge_keyed(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: list[str],
-    combine: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
-) -> None:
-    """Fold ``updates`` into the keyed table at ``path``.
-
-    The table is partitioned by a hash bucket of ``keys``.  Only the buckets the updates
-    touch are read, combined with them and rewritten (dynamic partition overwrite), so a
-    micro-batch costs what it touches, not the size of the table.  ``combine`` maps old and
-    new rows of some keys to their next rows and must give the same result when applied
-    again, which makes a replayed micro-batch harmless.
+    Each micro-batch writes the whole next state to a folder of its own and leaves the one
+    before it alone, so a batch that dies midway is simply run again.  ``combine`` maps old and
+    new rows of some keys to their next rows.  States hold a few rows per key, and a batch takes
+    many files, so few states are written.
     """
-    columns = updates.columns
-    if path_exists(spark, path):
-        touched = updates.select(bucket_of(keys, buckets).alias("bucket")).distinct()
-        schema = T.StructType(updates.schema.fields + [T.StructField("bucket", T.IntegerType())])
-        old = spark.read.schema(schema).parquet(path).join(touched, "bucket", "left_semi").select(*columns)
-        rows = old.unionByName(updates)
-    else:
-        rows = updates
-    merged = combine(rows).select(*columns).withColumn("bucket", bucket_of(keys, buckets))
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.partitionBy("bucket")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
-    )
-
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of a keyed table written by ``merge_keyed``, without the bucket column."""
-    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    def __init__(self, path: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> None:
+        self.path, self.schema, self.combine = path, schema, combine
+        self._made: list[int] = []
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/v{version}"
+
+    def _latest(self, spark: SparkSession, before: float = float("inf")) -> int | None:
+        """The newest version, older than ``before``, that was written to its end."""
+        found = sorted((int(name[1:]) for name in names_in(spark, self.path)), reverse=True)
+        return next((v for v in found if v < before and path_exists(spark, f"{self._folder(v)}/_SUCCESS")), None)
+
+    def fold(self, updates: DataFrame, batch_id: int) -> None:
+        """Write the state after ``updates``; running the same batch again writes the same state."""
+        spark = updates.sparkSession
+        rows = updates.select(*self.schema.fieldNames())
+        if (before := self._latest(spark, batch_id)) is not None:
+            rows = spark.read.schema(self.schema).parquet(self._folder(before)).unionByName(rows)
+        self.combine(rows).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(batch_id))
+        while self._made and self._made[0] < (batch_id if before is None else before):
+            delete(spark, self._folder(self._made.pop(0)))
+        self._made.append(batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        latest = self._latest(spark)
+        return spark.createDataFrame([], self.schema) if latest is None else spark.read.schema(self.schema).parquet(self._folder(latest))
 
 
 def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -118,3 +118,30 @@ def test_stage_runs_across_restart(spark, data_root, scratch):
     _resend(pieces[2])
     result = streams.stage_runs_stream(spark, folder, runs, state, checkpoint)
     assert_same(result, tables, reference_sql("stage_all_runs"))
+
+
+def test_state_survives_a_batch_that_dies_while_writing(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from repotrove.streaming.source import KeyedState
+
+    schema = spark.createDataFrame([], "k string, n long").schema
+    new_state = lambda: KeyedState(f"{scratch}/state", schema, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    batch = lambda n: spark.createDataFrame([("a", n)], schema)
+    new_state().fold(batch(1), 0)
+
+    def dying(self, path, *args, **kwargs):
+        os.makedirs(path)  # a folder that was begun but never completed
+        raise OSError("the process died")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", dying)
+    with pytest.raises(OSError):
+        new_state().fold(batch(2), 1)
+    monkeypatch.undo()
+    assert [tuple(r) for r in new_state().read(spark).collect()] == [("a", 1)]
+    restarted = new_state()
+    for _ in range(2):  # a batch that is run again adds nothing
+        restarted.fold(batch(2), 1)
+    restarted.fold(batch(4), 2)
+    assert [tuple(r) for r in restarted.read(spark).collect()] == [("a", 7)]
