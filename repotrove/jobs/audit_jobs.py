@@ -79,8 +79,5 @@ def project_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_size_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes on the download disk under each project's checkout paths."""
-    return audit.checkout_sizes(
-        read_table(spark, tables_dir, "projects"),
-        read_table(spark, tables_dir, "repositories"),
-        read_table(spark, tables_dir, "path_listing"),
-    )
+    c = _catalog(spark, tables_dir)
+    return audit.checkout_sizes(c.read("projects"), c.read("repositories"), read_table(spark, tables_dir, "path_listing"))

@@ -67,7 +67,7 @@ def download_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each checkout path of the catalog is a git checkout, a directory or missing."""
-    return fetch.checkout_state(_read(spark, tables_dir, "repositories"), _read(spark, tables_dir, "path_listing"))
+    return fetch.checkout_state(Catalog(spark, tables_dir).require().read("repositories"), _read(spark, tables_dir, "path_listing"))
 
 
 def stamp_last_pulled(spark: SparkSession, tables_dir: str) -> DataFrame:

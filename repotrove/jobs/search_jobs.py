@@ -14,10 +14,13 @@ from repotrove.sources.tables import read_table
 
 # Every staging job stamps its rows with this run time, so reruns give the same rows.
 RUN_TS = "2027-01-01 00:00:00"
+# A project whose label and search text hold quotes, a space and an accent.
+LITERAL_PROJECT = "l'équipe \"data viz\""
+LITERAL_CONDITION = "language = 'R' OR language = 'Jupyter Notebook'"
 
 
 def _stage(spark: SparkSession, tables_dir: str, project: str, condition: str | None = None, head: int = 5000) -> DataFrame:
-    catalog = Catalog.branch(spark, tables_dir, f"stage-{project}")
+    catalog = Catalog.branch(spark, tables_dir, "stage-search")
     return plans.stage_search(catalog, read_table(spark, tables_dir, "repo_metadata"), RUN_TS, project, condition, head)
 
 
@@ -41,6 +44,16 @@ def stage_search_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stage(spark, tables_dir, "rust", "language = 'Rust' AND stars >= 10", head=1000)
 
 
+def stage_search_project_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace staging with the hits of a project whose label holds quotes and spaces."""
+    return _stage(spark, tables_dir, LITERAL_PROJECT, LITERAL_CONDITION)
+
+
+def search_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many index rows a user's own search matches before only the top hits are kept."""
+    return index.search_total(read_table(spark, tables_dir, "repo_metadata"), LITERAL_PROJECT, LITERAL_CONDITION)
+
+
 def stage_search_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace staging with the latest recorded search run, quarantining unusable hits."""
     catalog = Catalog.branch(spark, tables_dir, "stage-run")
@@ -91,5 +104,5 @@ def index_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repositories the index saw under more than one name, with the current name and the
     names the catalog tracks."""
     return index.renamed_repositories(
-        read_table(spark, tables_dir, "repo_metadata"), read_table(spark, tables_dir, "repositories")
+        read_table(spark, tables_dir, "repo_metadata"), Catalog(spark, tables_dir).require().read("repositories")
     )

@@ -132,31 +132,37 @@ def key_problems(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
     )
 
 
+def _prefix(parts: Column, depth) -> Column:
+    return F.array_join(F.slice(parts, 1, depth), "/")
+
+
+def _depths(paths: DataFrame, path: str) -> Column:
+    """The depths at which ``path`` of any row lies, as one sorted array; empty without rows."""
+    return paths.agg(F.sort_array(F.collect_set(F.size(F.split(F.col(path), "/", -1))))).scalar()
+
+
 def untracked_checkouts(path_listing: DataFrame, repositories: DataFrame) -> DataFrame:
     """Git checkouts on disk that are neither a tracked path nor below one.
 
     A checkout P is tracked when some repository_path equals P or is a prefix of P that
     ends just before a '/'.  Instead of comparing every checkout with every path, each
-    checkout is expanded into its own such prefixes (one per '/' it contains) and matched
-    to the tracked paths by an equi-join.
+    checkout is cut to the depths that tracked paths have and matched by an equi-join, so
+    parent folders that many checkouts share reach the join only where a tracked path can lie.
     """
     checkouts = path_listing.where(F.col("path").endswith("/.git")).select(
         F.expr("left(path, length(path) - 5)").alias("checkout")
     ).distinct()
+    tracked_paths = repositories.select("repository_path").where(F.col("repository_path").isNotNull()).distinct()
     parts = F.split(F.col("checkout"), "/", -1)
-    prefixes = F.transform(
-        F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/")
+    candidates = (
+        checkouts.withColumn("_depth", F.explode(_depths(tracked_paths, "repository_path")))
+        .where(F.col("_depth") <= F.size(parts))
+        .select("checkout", _prefix(parts, F.col("_depth")).alias("repository_path"))
     )
-    candidates = checkouts.select("checkout", F.explode(prefixes).alias("repository_path"))
-    tracked_paths = repositories.select("repository_path").where(F.col("repository_path").isNotNull()).distinct()
     covered = candidates.join(tracked_paths, "repository_path", "left_semi").select("checkout")
     return checkouts.join(covered, "checkout", "left_anti").select(F.col("checkout").alias("path"))
 
 
-def _prefix(parts: Column, depth) -> Column:
-    return F.array_join(F.slice(parts, 1, depth), "/")
-
-
 def checkout_sizes(projects: DataFrame, repositories: DataFrame, path_listing: DataFrame) -> DataFrame:
     """Per project: its distinct checkout paths, and the files and bytes the disk listing
     holds under them (strictly below a path: ``path`` starts with it plus '/').
@@ -165,8 +171,7 @@ def checkout_sizes(projects: DataFrame, repositories: DataFrame, path_listing: D
 
     The listing is the large side, and one checkout may hold a large share of it.  It is
     reduced first: each file contributes only its prefixes at the depths checkout paths
-    actually have (a handful of distinct depths, read back to the driver as plain
-    integers), and files are counted per prefix with a map-side aggregation, so a hot
+    actually have (a handful of distinct depths), and files are counted per prefix with a map-side aggregation, so a hot
     checkout becomes one row before any shuffle.  Only those per-prefix totals meet the
     checkout paths, whose nested members are dropped in favour of their outermost one.
     """
@@ -178,14 +183,13 @@ def checkout_sizes(projects: DataFrame, repositories: DataFrame, path_listing: D
         .distinct()
     )
     path_parts = F.split(F.col("repository_path"), "/", -1)
-    depths = sorted(r[0] for r in paths.select(F.size(path_parts).alias("d")).distinct().collect())
-
+    depth = F.col("_depth")
     file_parts = F.split(F.col("path"), "/", -1)
-    wanted = F.filter(F.array(*[F.lit(d) for d in depths]), lambda d: d < F.size(file_parts)) if depths else F.array()
     per_prefix = (
         path_listing.where(F.col("kind") == "file")
-        .select(F.explode(F.transform(wanted.cast("array<int>"), lambda d: _prefix(file_parts, d))).alias("repository_path"),
-                F.coalesce(F.col("size_bytes"), F.lit(0)).alias("size_bytes"))
+        .withColumn("_depth", F.explode(_depths(paths, "repository_path")))
+        .where(depth < F.size(file_parts))
+        .select(_prefix(file_parts, depth).alias("repository_path"), F.coalesce(F.col("size_bytes"), F.lit(0)).alias("size_bytes"))
         .groupBy("repository_path")
         .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"))
     )
@@ -193,10 +197,8 @@ def checkout_sizes(projects: DataFrame, repositories: DataFrame, path_listing: D
     ancestors = paths.select(
         "project",
         "repository_path",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.size(path_parts) - 1), lambda d: _prefix(path_parts, d))
-        ).alias("ancestor"),
-    ) if depths else paths.select("project", "repository_path", F.lit(None).cast("string").alias("ancestor"))
+        F.explode(F.sequence(F.lit(1), F.size(path_parts))).alias("_depth"),
+    ).where(depth < F.size(path_parts)).select("project", "repository_path", _prefix(path_parts, depth).alias("ancestor"))
     nested = ancestors.join(
         paths.select("project", F.col("repository_path").alias("ancestor")), ["project", "ancestor"], "left_semi"
     ).select("project", "repository_path")

@@ -79,17 +79,21 @@ def checkout_state(paths: DataFrame, path_listing: DataFrame) -> DataFrame:
 
 def plan_fetch(worklist: DataFrame, states: DataFrame, update: bool = True) -> DataFrame:
     """Add ``state`` and ``action``: a checkout is pulled (or skipped when not updating), a
-    plain directory is cloned into, a missing path is cloned, a NULL path is reported."""
-    path_null = F.col("repository_path").isNull()
-    state = F.when(path_null, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("state"), F.lit("missing")))
-    planned = worklist.join(states, "repository_path", "left").withColumn("state", state)
-    action = (
-        F.when(path_null, F.lit("no_path"))
-        .when(F.col("state") == "git", F.lit("pull" if update else "skip"))
-        .when(F.col("state") == "not_git", F.lit("clone_into"))
-        .otherwise(F.lit("clone"))
-    )
-    return planned.withColumn("action", action)
+    plain directory is cloned into, a missing path is cloned, a NULL path is reported.
+
+    Rows without a path bypass the join, where they would all share one key."""
+    known = (
+        worklist.where("repository_path is not null").join(states, "repository_path", "left")
+        .withColumn("state", F.coalesce("state", F.lit("missing")))
+        .withColumn(
+            "action",
+            F.when(F.col("state") == "git", F.lit("pull" if update else "skip"))
+            .when(F.col("state") == "not_git", F.lit("clone_into"))
+            .otherwise(F.lit("clone")),
+        )
+    )
+    pathless = worklist.where("repository_path is null")
+    return known.unionByName(pathless.withColumns({"state": F.lit(None).cast("string"), "action": F.lit("no_path")}))
 
 
 def fetch_plan(worklist: DataFrame, path_listing: DataFrame, update: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repotrove.functions.presets import PRESETS, SEARCH_ORDER, Preset, preset_condition, sort_columns
+from repotrove.operators.search import search_condition, search_repositories
 
 MATCH_COLUMNS = ["repo_id", "owner_login", "name", "ssh_url", "language", "stars", "archived", "crawled_at"]
 
@@ -46,6 +47,13 @@ def match_counts(repo_metadata: DataFrame, presets: dict[str, Preset] | None = N
     )
 
 
+def search_total(repo_metadata: DataFrame, project: str, condition: str | None = None) -> DataFrame:
+    """One row (project, query_string, matches): the rows a search matches, repeats included."""
+    _, query_string = search_condition(project, condition)
+    found = search_repositories(repo_metadata, project, condition)
+    return found.agg(F.count(F.lit(1)).alias("matches")).select(F.lit(project).alias("project"), F.lit(query_string).alias("query_string"), "matches")
+
+
 def top_per_preset(repo_metadata: DataFrame, n: int = 100, presets: dict[str, Preset] | None = None) -> DataFrame:
     """Positions 1..n of each preset's matches in search order, side by side.
 

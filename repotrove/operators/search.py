@@ -84,8 +84,8 @@ def stage_hits(
 
     ``head`` counts rows before repeats collapse, so fewer than ``head`` rows may remain.
     """
-    predicate, query_string = search_condition(project, condition)
-    top = top_repositories(repo_metadata.where(predicate), head)
+    _, query_string = search_condition(project, condition)
+    top = top_repositories(search_repositories(repo_metadata, project, condition), head)
     last = keep_last(top, ["owner_login", "name"], SEARCH_ORDER)
     return tag_hits(last, project, query_string, run_ts)
 

@@ -345,3 +345,23 @@ def test_exhausted_by_worker_ties_and_null_messages(spark):
     got = rows_of(fetch.exhausted_by_worker(spark.createDataFrame(log, FETCH_ATTEMPTS)), "worker", "exhausted", "top_message", "top_message_count")
     # w1: 'alpha' and 'zeta' tie once each, the smaller wins; w2 only has NULL messages
     assert got == [("w1", 3, "alpha", 1), ("w2", 1, None, None)]
+
+
+def test_checkout_sizes_count_files_below_a_path_without_a_slash(spark):
+    projects = spark.createDataFrame([("p", "o", "mono")], "project string, repository_owner string, repository_name string")
+    repositories = spark.createDataFrame([("o", "mono", "mono")], "repository_owner string, repository_name string, repository_path string")
+    listing = spark.createDataFrame([("mono/a.txt", "file", 5), ("monolith/b.txt", "file", 7)], "path string, kind string, size_bytes long")
+    assert [tuple(r) for r in audit.checkout_sizes(projects, repositories, listing).collect()] == [("p", 1, 1, 5)]
+
+
+def test_a_file_that_lacks_a_column_or_changes_a_type_fails_the_read(spark, scratch):
+    from repotrove.sources.tables import SchemaMismatch, read_checked
+
+    schema = spark.createDataFrame([], "a long, b string").schema
+    for name, other in (("missing", "a long"), ("retyped", "a int, b string")):
+        folder = f"{scratch}/{name}"
+        spark.createDataFrame([(1, "x")], schema).write.parquet(folder)
+        assert read_checked(spark, folder, schema).count() == 1
+        spark.createDataFrame([], other).write.mode("append").parquet(folder)
+        with pytest.raises(SchemaMismatch):
+            read_checked(spark, folder, schema)
