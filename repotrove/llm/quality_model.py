@@ -61,15 +61,19 @@ def small_tree(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 
 def quadrants(gradient: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
-    """The gain and the cell values of a grid split once along each side."""
-    _, row = best_cut(gradient.sum(1), weight.sum(1))
-    _, col = best_cut(gradient.sum(0), weight.sum(0))
-    gain, out = 0.0, np.zeros(gradient.shape)
-    for cell in itertools.product((slice(0, row), slice(row, None)), (slice(0, col), slice(col, None))):
-        g, w = gradient[cell].sum(), weight[cell].sum() + 1
-        gain += g**2 / w
-        out[cell] = g / w
-    return gain, out
+    """The gain and the cell values of a grid split once along each side, at the best pair of cuts."""
+    def parts(x: np.ndarray) -> list[np.ndarray]:
+        """The sums of the four parts for every pair of cuts; a cut at the end leaves a part empty."""
+        both = x.cumsum(0).cumsum(1)
+        top, left, total = both[:, -1:], both[-1:, :], both[-1, -1]
+        return [both, top - both, left - both, total - top - left + both]
+
+    gain = sum(g**2 / (w + 1) for g, w in zip(parts(gradient), parts(weight)))
+    row, col = np.unravel_index(np.argmax(gain), gain.shape)
+    out = np.zeros(gradient.shape)
+    for cell in itertools.product((slice(0, row + 1), slice(row + 1, None)), (slice(0, col + 1), slice(col + 1, None))):
+        out[cell] = gradient[cell].sum() / (weight[cell].sum() + 1)
+    return float(gain[row, col]), out
 
 
 @dataclass
