@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotrove.llm.bloom import mark_possible
 from repotrove.llm.work import materialise
 
 RUN = 5
@@ -212,7 +213,7 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
         .select("bucket", "size")
     )
     members = materialise(members.join(shared, "bucket"), "members")
-    wanted = members.groupBy("node", "text_id").agg(F.expr("bit_or(shiftleft(1, band))").alias("kept"))
+    wanted = materialise(members.groupBy("node", "text_id").agg(F.expr("bit_or(shiftleft(1, band))").alias("kept")), "wanted")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -221,8 +222,9 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
             yield batch[["node", "kept"]].assign(minhash=[minhash(s).tobytes() for s in sets], runs=[s.tobytes() for s in sets])[same]
 
     # a repeated key may stand for different texts, so the text must have the fingerprint as well
+    candidates = mark_possible(docs.select(F.col(key).alias("text_id"), F.col(text).alias("_text")), "text_id", wanted, "text_id")
     described = (
-        docs.select(F.col(key).alias("text_id"), F.col(text).alias("_text")).join(wanted, "text_id")
+        candidates.where("_possible").select("text_id", "_text").join(wanted, "text_id")
         .mapInPandas(describe, "node binary, kept int, minhash binary, runs binary").dropDuplicates(["node"])
     )
     blocks = F.ceil(F.col("size") / BLOCK)
@@ -246,6 +248,15 @@ def keep_one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
 
     Rows with a repeated key and the same text become one row.
     """
-    first = find_near_duplicates(docs, key=key, text=text).where(F.col(key) == F.col("class_id")).select(key).distinct()
+    groups = find_near_duplicates(docs, key=key, text=text)
+    special = materialise(
+        groups.groupBy(key).agg(F.max(F.col(key) == F.col("class_id")).alias("_first"), F.count("*").alias("_rows")).where("not _first or _rows > 1")
+        .select(F.col(key).alias("_key"), "_first"), "repeated")
+    # only documents that may go, or whose key repeats, are moved; the others stay where they are
+    marked = mark_possible(docs, key, special, "_key")
     same = Window.partitionBy(key, F.xxhash64(text)).orderBy(key)
-    return docs.join(first, key, "left_semi").withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
+    tested = (
+        marked.where("_possible").join(special, F.col(key) == F.col("_key"), "left").where("_first is null or _first")
+        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
+    )
+    return marked.where("not _possible").select(docs.columns).unionByName(tested.select(docs.columns))

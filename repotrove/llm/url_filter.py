@@ -8,11 +8,12 @@ then joined with the list itself, which removes the filter's false positives.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repotrove.llm.bloom import mark_possible
+
 # (verdict, host and path prefix); a rule also holds for the host's subdomains.
 RULES = (
     ("allow", "org/"),
@@ -23,9 +24,6 @@ RULES = (
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-BITS_SET = 4
-# One filter block is a 64-bit word; so many are at most 32 MB, whatever the length of the list.
-MAX_BLOCKS = 1 << 20
 
 
 def host_of(url: str | Column) -> Column:
@@ -54,17 +52,6 @@ def matching_rule(host: str, path: str, rules: Sequence[tuple[str, str]]) -> Col
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule: string, verdict: string>")
 
 
-def block_number(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks))
-
-
-def block_bits(url: Column) -> Column:
-    """A word with a few bits set, chosen by a hash that is independent of the block number."""
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, F.pmod(F.hash(url, F.lit(i)), F.lit(64))) for i in range(BITS_SET)]
-    return reduce(Column.bitwiseOR, bits)
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, *, key: str = "page_id", url: str = "url",
                listed_url: str = "url", rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """One row per page: key, host, path, rule, verdict, listed.
@@ -74,22 +61,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, *, key: str = "page_id", url
     allowed.  Repeated pages all return; repeated or null list entries change nothing.
     """
     entries = listed.select(canonical(listed_url).alias("_entry")).where("_entry is not null").distinct()
-    # about 16 bits for each entry until the filter has its full size
-    blocks = min(MAX_BLOCKS, max(64, entries.count() // 4))
-    entry = F.col("_entry")
-    words = entries.groupBy(block_number(entry, blocks).alias("_block")).agg(F.bit_or(block_bits(entry)).alias("_word"))
     parts = pages.select(
         key, host_of(url).alias("host"), path_of(url).alias("path"), canonical(url).alias("_url"))
-    own = F.col("_url")
-    tested = (
-        parts.withColumns({"_page_block": block_number(own, blocks), "_bits": block_bits(own)})
-        .join(F.broadcast(words), F.col("_page_block") == F.col("_block"), "left")  # at most MAX_BLOCKS rows
-        .withColumn("_possible", F.coalesce(own.isNotNull() & (F.col("_word").bitwiseAND(F.col("_bits")) == F.col("_bits")), F.lit(False)))
-        .select(key, "host", "path", "_url", "_possible")
-    )
+    tested = mark_possible(parts, "_url", entries, "_entry")
     hits = (
-        tested.where("_possible").join(entries, own == entry, "left")
-        .select(key, "host", "path", entry.isNotNull().alias("listed"))
+        tested.where("_possible").join(entries, F.col("_url") == F.col("_entry"), "left")
+        .select(key, "host", "path", F.col("_entry").isNotNull().alias("listed"))
     )
     judged = tested.where("not _possible").select(key, "host", "path", F.lit(False).alias("listed")).unionByName(hits)
     return judged.withColumn("_rule", matching_rule("host", "path", rules)).select(
