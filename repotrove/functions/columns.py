@@ -24,12 +24,3 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
-
-
-def key_matches(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Exact, case-sensitive equality of ``keys`` between two aliased frames."""
-    cond = None
-    for k in keys:
-        c = left[k] == right[k]
-        cond = c if cond is None else cond & c
-    return cond

@@ -81,3 +81,9 @@ def checkout_size_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes on the download disk under each project's checkout paths."""
     c = _catalog(spark, tables_dir)
     return audit.checkout_sizes(c.read("projects"), c.read("repositories"), read_table(spark, tables_dir, "path_listing"))
+
+
+def plan_disk_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkouts on disk that no project needs any more, with the space that deleting them frees."""
+    c = _catalog(spark, tables_dir)
+    return audit.removable_checkouts(read_table(spark, tables_dir, "path_listing"), c.read("repositories"), c.read("projects"))

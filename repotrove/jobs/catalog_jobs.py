@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repotrove.plans import catalog as plans
+from repotrove.session import new_work_location
 from repotrove.sources.catalog import Catalog
+from repotrove.sources.tables import read_table
 
 
 def init_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +65,14 @@ def mirror_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sync with staging, then delete the repositories the sync left without a project."""
     return plans.sync_and_clean(Catalog.branch(spark, tables_dir, "sync-clean"))
+
+
+def rebuild_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild a lost catalog, in a new place, from all recorded searches and the fetch log."""
+    hits, runs, attempts = (read_table(spark, tables_dir, name) for name in ("hits", "search_runs", "fetch_attempts"))
+    return plans.rebuild_catalog(Catalog(spark, new_work_location(spark, "rebuilt")), hits, runs, attempts)
+
+
+def follow_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move memberships and repositories from names the index has since changed to the current ones."""
+    return plans.follow_renames(Catalog.branch(spark, tables_dir, "renames"), read_table(spark, tables_dir, "repo_metadata"))

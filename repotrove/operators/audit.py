@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotrove.operators.curate import latest_staged, members_among
+from repotrove.operators.curate import derive_path, latest_staged, members_among
 from repotrove.schemas import MEMBERSHIP_KEY, REPO_KEY
 
 
@@ -141,6 +141,24 @@ def _depths(paths: DataFrame, path: str) -> Column:
     return paths.agg(F.sort_array(F.collect_set(F.size(F.split(F.col(path), "/", -1))))).scalar()
 
 
+def _checkouts(path_listing: DataFrame) -> DataFrame:
+    """(checkout): every listed path that holds a '.git'."""
+    return path_listing.where(F.col("path").endswith("/.git")).select(F.expr("left(path, length(path) - 5)").alias("checkout")).distinct()
+
+
+def _files_below(path_listing: DataFrame, depths: Column) -> DataFrame:
+    """(repository_path, files, bytes) of the files strictly below each folder at one of ``depths``."""
+    parts, depth = F.split(F.col("path"), "/", -1), F.col("_depth")
+    return (
+        path_listing.where(F.col("kind") == "file")
+        .withColumn("_depth", F.explode(depths))
+        .where(depth < F.size(parts))
+        .select(_prefix(parts, depth).alias("repository_path"), F.coalesce(F.col("size_bytes"), F.lit(0)).alias("size_bytes"))
+        .groupBy("repository_path")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"))
+    )
+
+
 def untracked_checkouts(path_listing: DataFrame, repositories: DataFrame) -> DataFrame:
     """Git checkouts on disk that are neither a tracked path nor below one.
 
@@ -149,9 +167,7 @@ def untracked_checkouts(path_listing: DataFrame, repositories: DataFrame) -> Dat
     checkout is cut to the depths that tracked paths have and matched by an equi-join, so
     parent folders that many checkouts share reach the join only where a tracked path can lie.
     """
-    checkouts = path_listing.where(F.col("path").endswith("/.git")).select(
-        F.expr("left(path, length(path) - 5)").alias("checkout")
-    ).distinct()
+    checkouts = _checkouts(path_listing)
     tracked_paths = repositories.select("repository_path").where(F.col("repository_path").isNotNull()).distinct()
     parts = F.split(F.col("checkout"), "/", -1)
     candidates = (
@@ -184,15 +200,7 @@ def checkout_sizes(projects: DataFrame, repositories: DataFrame, path_listing: D
     )
     path_parts = F.split(F.col("repository_path"), "/", -1)
     depth = F.col("_depth")
-    file_parts = F.split(F.col("path"), "/", -1)
-    per_prefix = (
-        path_listing.where(F.col("kind") == "file")
-        .withColumn("_depth", F.explode(_depths(paths, "repository_path")))
-        .where(depth < F.size(file_parts))
-        .select(_prefix(file_parts, depth).alias("repository_path"), F.coalesce(F.col("size_bytes"), F.lit(0)).alias("size_bytes"))
-        .groupBy("repository_path")
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"))
-    )
+    per_prefix = _files_below(path_listing, _depths(paths, "repository_path"))
 
     ancestors = paths.select(
         "project",
@@ -214,3 +222,35 @@ def checkout_sizes(projects: DataFrame, repositories: DataFrame, path_listing: D
         F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
         F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+def removable_checkouts(path_listing: DataFrame, repositories: DataFrame, projects: DataFrame, basepath: str = "./scratch") -> DataFrame:
+    """(path, files, size_bytes): the checkouts no project needs, with what deleting them frees.
+
+    A member needs its ``repository_path`` or, without one, the path that adding it would
+    give.  A checkout that is such a path, lies below one or has one below it stays.  Of
+    nested removable checkouts only the outermost is listed.  Nothing is deleted.
+    """
+    members = derive_path(projects.select(*REPO_KEY).distinct(), basepath).withColumnRenamed("repository_path", "_default")
+    needed = (
+        members.join(repositories.select(*REPO_KEY, "repository_path"), REPO_KEY, "left")
+        .select(F.coalesce("repository_path", "_default").alias("repository_path"))
+        .where("repository_path is not null").distinct()
+    )
+    depths = _depths(_checkouts(path_listing), "checkout")
+
+    def folders_above(paths: DataFrame, path: str) -> DataFrame:
+        parts = F.split(F.col(path), "/", -1)
+        return (
+            paths.withColumn("_depth", F.explode(depths)).where(F.col("_depth") < F.size(parts))
+            .select(F.col(path).alias("_below"), _prefix(parts, F.col("_depth")).alias("path"))
+        )
+
+    removable = untracked_checkouts(path_listing, needed).join(
+        folders_above(needed, "repository_path").select("path").distinct(), "path", "left_anti"
+    )
+    nested = folders_above(removable, "path").join(removable, "path", "left_semi").select(F.col("_below").alias("path"))
+    sizes = _files_below(path_listing, depths).withColumnRenamed("repository_path", "path")
+    return removable.join(nested, "path", "left_anti").join(sizes, "path", "left").select(
+        "path", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"), F.coalesce("bytes", F.lit(0)).cast("bigint").alias("size_bytes")
+    )

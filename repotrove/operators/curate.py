@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotrove.functions.columns import conform
+from repotrove.operators.fetch import apply_stamps, latest_success
+from repotrove.operators.search import usable_hits
 from repotrove.schemas import MEMBERSHIP_KEY, PROJECTS, REPO_KEY, REPOSITORIES
 
 STATE_COLUMNS = ["last_pulled", "cleaned", "repository_path"]
@@ -111,3 +113,41 @@ def add_staged_rows(
     incoming = derive_path(latest_staged(staged), basepath)
     new_repositories = upsert_repositories(repositories, incoming, keep_state)
     return new_projects, new_repositories
+
+
+def recorded_catalog(hits: DataFrame, runs: DataFrame, fetch_attempts: DataFrame, basepath: str = "./scratch") -> tuple[DataFrame, DataFrame]:
+    """The memberships and repositories rows that all recorded searches and the fetch log speak for.
+
+    A repository's clone URL is that of its last hit, by the run's start, run_id and rank;
+    ``last_pulled`` is its latest successful fetch.
+    """
+    found = (
+        usable_hits(hits, runs).join(runs.select("run_id", "started_at"), "run_id")
+        .withColumnsRenamed({"owner_login": "repository_owner", "name": "repository_name"})
+    )
+    last_hit = F.struct("started_at", "run_id", "hit_rank", "ssh_url")
+    tracked = found.groupBy(*REPO_KEY).agg(F.max_by("ssh_url", last_hit).alias("clone_url"))
+    repositories = apply_stamps(conform(derive_path(tracked, basepath), REPOSITORIES), latest_success(fetch_attempts))
+    return conform(found, PROJECTS).distinct(), repositories
+
+
+def follow_renames(projects: DataFrame, repositories: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with old keys replaced as ``moves`` (key, new_owner, new_name, new_url) says.
+
+    A row already under the new key wins over the moved ones; of these the greatest old
+    key stays.  A moved row gets the new URL and keeps its pull state and path, since its
+    checkout stays where it is.
+    """
+    is_moved = F.col("new_owner").isNotNull()
+    owner, name = F.coalesce("new_owner", "repository_owner"), F.coalesce("new_name", "repository_name")
+    members = projects.join(moves, REPO_KEY, "left").select("project", owner.alias("repository_owner"), name.alias("repository_name"))
+    row = F.struct(
+        (~is_moved).alias("stays"), F.col("repository_owner").alias("old_owner"), F.col("repository_name").alias("old_name"),
+        "last_pulled", "cleaned", F.when(is_moved, F.col("new_url")).otherwise(F.col("clone_url")).alias("clone_url"), "repository_path",
+    )
+    tracked = (
+        repositories.join(moves, REPO_KEY, "left")
+        .select(owner.alias("repository_owner"), name.alias("repository_name"), row.alias("row"))
+        .groupBy(*REPO_KEY).agg(F.max("row").alias("row")).select(*REPO_KEY, "row.*")
+    )
+    return members.distinct(), conform(tracked, REPOSITORIES)

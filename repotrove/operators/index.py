@@ -114,3 +114,28 @@ def renamed_repositories(repo_metadata: DataFrame, repositories: DataFrame) -> D
         F.col("current.name").alias("current_name"),
         "tracked_names",
     )
+
+
+def outdated_names(repo_metadata: DataFrame) -> DataFrame:
+    """(key, new_owner, new_name, new_url) for each key that no repository has any more.
+
+    A key belongs to the repo_id last seen under it (a tie goes to the larger one) and leads
+    to that repo_id's latest name and URL.  Observations without repo_id, owner or name are
+    ignored.
+    """
+    seen = (
+        repo_metadata.where("repo_id is not null and owner_login is not null and name is not null")
+        .groupBy("repo_id", "owner_login", "name").agg(F.max(F.struct("crawled_at", "ssh_url")).alias("last"))
+        .select("repo_id", "owner_login", "name", "last.*")
+    )
+    latest = seen.groupBy("repo_id").agg(F.max(F.struct("crawled_at", "owner_login", "name", "ssh_url")).alias("now")).select(
+        "repo_id", F.col("now.owner_login").alias("new_owner"), F.col("now.name").alias("new_name"), F.col("now.ssh_url").alias("new_url")
+    )
+    in_use = latest.select(F.col("new_owner").alias("owner_login"), F.col("new_name").alias("name"))
+    old = (
+        seen.groupBy("owner_login", "name").agg(F.max_by("repo_id", F.struct("crawled_at", "repo_id")).alias("repo_id"))
+        .join(in_use, ["owner_login", "name"], "left_anti")
+    )
+    return old.join(latest, "repo_id").select(
+        F.col("owner_login").alias("repository_owner"), F.col("name").alias("repository_name"), "new_owner", "new_name", "new_url"
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from repotrove.functions.columns import conform
 from repotrove.operators import curate
+from repotrove.operators.index import outdated_names
 from repotrove.operators.search import stage_hits, stage_runs, latest_run, unusable_hits
 from repotrove.schemas import CATALOG_STATE, CATALOG_TABLES
 from repotrove.sources.catalog import Catalog
@@ -147,3 +148,26 @@ def sync_and_clean(catalog: Catalog, project: str | None = None, keep_state: boo
 def stage_all_runs(hits: DataFrame, search_runs: DataFrame) -> DataFrame:
     """Staging rows of every recorded run at once, keyed by run (nothing is written)."""
     return stage_runs(hits, search_runs)
+
+
+def rebuild_catalog(
+    catalog: Catalog, hits: DataFrame, search_runs: DataFrame, fetch_attempts: DataFrame, basepath: str = "./scratch"
+) -> DataFrame:
+    """Fill all three tables again from the recorded searches and the fetch log, replacing
+    whatever they hold; staging gets the latest run."""
+    catalog.create_missing()
+    new_projects, new_repositories = curate.recorded_catalog(hits, search_runs, fetch_attempts, basepath)
+    projects = catalog.write("projects", new_projects)
+    repositories = catalog.write("repositories", new_repositories)
+    stage_latest_run(catalog, hits, search_runs)
+    return catalog_state(projects, repositories)
+
+
+def follow_renames(catalog: Catalog, repo_metadata: DataFrame) -> DataFrame:
+    """Move memberships and repositories from names the index has since changed to the
+    current ones.  A second run changes nothing, nor does one after a killed run lose anything."""
+    catalog.require()
+    new_projects, new_repositories = curate.follow_renames(
+        catalog.read("projects"), catalog.read("repositories"), outdated_names(repo_metadata)
+    )
+    return catalog_state(catalog.write("projects", new_projects), catalog.write("repositories", new_repositories))
