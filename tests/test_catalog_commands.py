@@ -222,8 +222,9 @@ def test_jobs_that_read_the_catalog_fail_without_one_of_its_tables(spark, data_r
         if table != f"{missing}.parquet":
             os.symlink(os.path.join(data_root, "odd", table), os.path.join(scratch, table))
     needs = [download_jobs.checkout_state, download_jobs.fetch_plan_all_projects, download_jobs.pending_fetches, search_jobs.index_renames,
-             search_jobs.stage_search_python, audit_jobs.checkout_size_by_project, audit_jobs.project_summary, audit_jobs.plan_disk_cleanup, catalog_jobs.follow_renames, catalog_jobs.sync_catalog,
-             catalog_jobs.add_staged, catalog_jobs.clean_catalog, catalog_jobs.mirror_staging]
+             search_jobs.stage_search_python, audit_jobs.checkout_size_by_project, audit_jobs.project_summary, audit_jobs.plan_disk_cleanup,
+             catalog_jobs.follow_renames, catalog_jobs.sync_catalog, catalog_jobs.add_staged, catalog_jobs.clean_catalog,
+             catalog_jobs.mirror_staging]
     before = sorted(os.listdir(scratch))
     for job in needs:
         with pytest.raises(CatalogMissing):
