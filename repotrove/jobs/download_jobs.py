@@ -48,6 +48,13 @@ def fetch_actions_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     return downloads.fetch_actions_by_project(Catalog(spark, tables_dir), _read(spark, tables_dir, "path_listing"))
 
 
+def assign_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share out every outstanding clone among 16 fetch workers, evenly by size."""
+    return downloads.assign_fetches(
+        Catalog(spark, tables_dir), _read(spark, tables_dir, "path_listing"), _read(spark, tables_dir, "repo_metadata"), workers=16
+    )
+
+
 def refresh_python_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search and stage the 'python' preset, add it to the catalog, plan its downloads."""
     return downloads.refresh_project(

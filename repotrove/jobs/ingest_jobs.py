@@ -18,6 +18,12 @@ def ingest_repo_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_index_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge successive crawls of the index into one that also tells which repositories have disappeared."""
+    out = new_work_location(spark, "load-snapshots")
+    return ingest.load_index_snapshots(spark, table_path(tables_dir, "index_snapshots"), f"{out}/index", f"{out}/quarantine")
+
+
 def ingest_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the hits that can be staged; quarantine the rest."""
     out = new_work_location(spark, "ingest-hits")

@@ -101,6 +101,50 @@ def fetch_plan(worklist: DataFrame, path_listing: DataFrame, update: bool = True
     return plan_fetch(worklist, checkout_state(worklist, path_listing), update)
 
 
+def outstanding_clones(projects: DataFrame, repositories: DataFrame, path_listing: DataFrame, repo_metadata: DataFrame) -> DataFrame:
+    """Repositories of any project whose checkout path holds no git checkout yet, with the size the
+    index last saw (a tie goes to the larger repo_id; NULL if it has none).
+
+    Rows without a path drop out.  Only the markers of checkouts are read from the disk listing.
+    """
+    path = F.col("path")
+    checkouts = path_listing.where(path.endswith("/.git")).select(F.expr("left(path, length(path) - 5)").alias("repository_path"))
+    sizes = repo_metadata.groupBy(F.col("owner_login").alias("repository_owner"), F.col("name").alias("repository_name")).agg(
+        F.max_by("size_kb", F.struct("crawled_at", "repo_id")).alias("size_kb")
+    )
+    return (
+        repositories.where("repository_path is not null")
+        .join(projects.select(*REPO_KEY), REPO_KEY, "left_semi")
+        .join(checkouts, "repository_path", "left_anti")
+        .join(sizes, REPO_KEY, "left")
+        .select(*REPO_KEY, "repository_path", "clone_url", "size_kb")
+    )
+
+
+def share_out(clones: DataFrame, workers: int = 16, slices: int = 4096) -> DataFrame:
+    """Add ``worker`` ('fetch-00', 'fetch-01', ...) so that no worker has more than an equal share of
+    all kilobytes plus one repository.
+
+    Think of the repositories laid end to end, each as long as its size, and the line cut into one
+    stretch per worker: a repository goes to the worker in whose stretch it begins.  The line is
+    summed in ``slices`` of repositories with like hashes, so only the slices' totals meet in one task.
+    Unknown sizes count as 0.
+    """
+    size = F.coalesce("size_kb", F.lit(0))
+    sliced = clones.withColumn("_slice", F.pmod(F.xxhash64(*REPO_KEY), F.lit(slices)))
+    totals = sliced.groupBy("_slice").agg(F.sum(size).alias("_kb"))
+    starts = totals.select(
+        "_slice",
+        (F.sum("_kb").over(Window.orderBy("_slice")) - F.col("_kb")).alias("_start"),
+        F.sum("_kb").over(Window.partitionBy(F.lit(0))).alias("_total"),
+    )
+    before = Window.partitionBy("_slice").orderBy(*REPO_KEY, "size_kb").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sliced.withColumn("_before", F.coalesce(F.sum(size).over(before), F.lit(0))).join(starts, "_slice")
+    stretch = F.expr(f"(_start + _before) * {workers} div nullif(_total, 0)")
+    number = F.least(F.coalesce(stretch, F.pmod("_slice", F.lit(workers))), F.lit(workers - 1))
+    return placed.select(*clones.columns, F.format_string("fetch-%02d", number).alias("worker"))
+
+
 def latest_success(fetch_attempts: DataFrame) -> DataFrame:
     """(key, last_ok_at): the latest attempted_at of each key's successful fetches."""
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from repotrove.operators import fetch
 from repotrove.plans.catalog import add_staged, stage_search
 from repotrove.schemas import REPO_KEY
+from repotrove.session import new_work_location
 from repotrove.sources.catalog import Catalog
 
 PLAN_COLUMNS = [*REPO_KEY, "repository_path", "clone_url", "state", "action"]
@@ -52,6 +53,17 @@ def fetch_actions_by_project(catalog: Catalog, path_listing: DataFrame, update:
     return plan.groupBy("project", "action").agg(F.count(F.lit(1)).alias("repositories"))
 
 
+def assign_fetches(catalog: Catalog, path_listing: DataFrame, repo_metadata: DataFrame, workers: int = 16) -> DataFrame:
+    """Share out the outstanding clones of all projects among fetch workers, evenly by size.
+
+    The clones are written to the work folder first, as sharing them out reads them twice."""
+    catalog.require()
+    clones = fetch.outstanding_clones(catalog.read("projects"), catalog.read("repositories"), path_listing, repo_metadata)
+    path = new_work_location(catalog.spark, "clones")
+    clones.write.parquet(path)
+    return fetch.share_out(catalog.spark.read.schema(clones.schema).parquet(path), workers)
+
+
 def refresh_project(
     catalog: Catalog,
     repo_metadata: DataFrame,

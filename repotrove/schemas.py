@@ -66,6 +66,12 @@ REPO_METADATA = _struct(
     ("crawled_at", TS),
 )
 
+# One crawl of the index, and the index that successive crawls add up to.
+INDEX_SNAPSHOTS = T.StructType([*REPO_METADATA.fields, T.StructField("snapshot_at", TS)])
+SNAPSHOT_INDEX = T.StructType(
+    [*REPO_METADATA.fields, *_struct(("first_seen_at", TS), ("last_seen_at", TS), ("gone", B)).fields]
+)
+
 SEARCH_RUNS = _struct(
     ("run_id", L), ("project", S), ("query_string", S), ("started_at", TS), ("head", L)
 )
@@ -101,6 +107,7 @@ INPUT_TABLES = {
     "hits": HITS,
     "path_listing": PATH_LISTING,
     "fetch_attempts": FETCH_ATTEMPTS,
+    "index_snapshots": INDEX_SNAPSHOTS,
 }
 
 ALL_TABLES = {**CATALOG_TABLES, **INPUT_TABLES}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from repotrove.operators.fetch import OUTCOMES
 from repotrove.operators.search import unusable_hits
-from repotrove.schemas import FETCH_ATTEMPTS, HITS, REPO_METADATA
+from repotrove.schemas import FETCH_ATTEMPTS, HITS, INDEX_SNAPSHOTS, REPO_METADATA, SNAPSHOT_INDEX
 from repotrove.sources.files import path_exists
 from repotrove.sources.tables import read_checked
+from repotrove.streaming.source import KeyedState
 
 
 def _blank(name: str):
@@ -30,6 +31,40 @@ def ingest_repo_metadata(spark: SparkSession, source: str, target: str, quaranti
     return spark.read.schema(REPO_METADATA).parquet(target)
 
 
+def load_index_snapshots(spark: SparkSession, source: str, index: str, quarantine: str) -> DataFrame:
+    """Merge raw snapshots into the index at ``index`` and return it: one row per repo_id.
+
+    A repository shows its newest snapshot's values, the first and last snapshot that had it,
+    and whether it is ``gone`` from the newest of all snapshots.  Rows without an owner or name
+    (NULL or empty) go to ``quarantine`` and count only as proof that their snapshot was taken.
+    Each part of this is a minimum, a maximum or a set, so snapshots may come in any order,
+    together or one by one, and repeatedly.  Index and quarantine are written as versions; a load
+    that dies midway is run again.
+    """
+    raw = read_checked(spark, source, INDEX_SNAPSHOTS)
+    unusable = _blank("owner_login") | _blank("name")
+    rejected = KeyedState(quarantine, INDEX_SNAPSHOTS, DataFrame.distinct)
+    rejected.fold(raw.where(unusable), rejected.next_id(spark))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        taken = rows.select("last_seen_at").union(rejected.read(spark).select("snapshot_at"))
+        return (
+            rows.groupBy("repo_id")
+            .agg(
+                F.max_by(F.struct(*REPO_METADATA.fieldNames()[1:]), "last_seen_at").alias("latest"),
+                F.min("first_seen_at").alias("first_seen_at"),
+                F.max("last_seen_at").alias("last_seen_at"),
+            )
+            .select("repo_id", "latest.*", "first_seen_at", "last_seen_at")
+            .withColumn("gone", F.col("last_seen_at") < taken.agg(F.max("last_seen_at")).scalar())
+        )
+
+    seen = {"first_seen_at": F.col("snapshot_at"), "last_seen_at": F.col("snapshot_at"), "gone": F.lit(False)}
+    merged = KeyedState(index, SNAPSHOT_INDEX, newest)
+    merged.fold(raw.where(~unusable).withColumns(seen), merged.next_id(spark))
+    return merged.read(spark)
+
+
 def ingest_hits(spark: SparkSession, hits_source: str, search_runs: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Keep the hits that can be staged: an owner, a name and a recorded run.
 

@@ -50,6 +50,11 @@ class KeyedState:
         found = sorted((int(name[1:]) for name in names_in(spark, self.path)), reverse=True)
         return next((v for v in found if v < before and path_exists(spark, f"{self._folder(v)}/_SUCCESS")), None)
 
+    def next_id(self, spark: SparkSession) -> int:
+        """The id of a load that no micro-batch numbers."""
+        latest = self._latest(spark)
+        return 0 if latest is None else latest + 1
+
     def fold(self, updates: DataFrame, batch_id: int) -> None:
         """Write the state after ``updates``; running the same batch again writes the same state."""
         spark = updates.sparkSession
