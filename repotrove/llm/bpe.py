@@ -91,12 +91,13 @@ def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for _, part in batch.groupby(batch.iloc[:, 1].str.len().fillna(0).cumsum() // CHUNK_CHARS):
-                rows = index_words(part.iloc[:, 0].astype(object), part.iloc[:, 1], chunk, slices)
+                rows = index_words(part.iloc[:, 0], part.iloc[:, 1], chunk, slices)
                 yield pd.DataFrame(rows, columns=["chunk", "slice", "keys", "lengths", "data", "slices"])
                 chunk += 1
 
-    indexed = materialise_by(docs.select(key, text).mapInPandas(
-        index, f"chunk long, slice int, keys array<{kind}>, lengths binary, data binary, slices binary"), "words", "chunk")
+    # keys pass Python as text, since a column with nulls would turn whole numbers into floats
+    indexed = materialise_by(docs.select(F.col(key).cast("string"), text).mapInPandas(
+        index, "chunk long, slice int, keys array<string>, lengths binary, data binary, slices binary"), "words", "chunk")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, known = encoder(shared.value), {}
@@ -142,7 +143,7 @@ def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
 
     batches = indexed.where(F.col("slice") == DOCUMENTS)
     return batches.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInPandas(
-        reassemble, f"`{key}` {kind}, tokens binary" + ", decoded binary" * decoded)
+        reassemble, f"`{key}` string, tokens binary" + ", decoded binary" * decoded).withColumn(key, F.col(key).cast(kind))
 
 
 def decode_documents(encoded: DataFrame, *, tokens: str = "tokens", ranks: dict[bytes, int] | None = None) -> DataFrame:

@@ -92,15 +92,15 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     any length needs no more memory than a batch of messages.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv = None
+        conv, turns = None, 0
         result = lambda: pd.DataFrame(
             [(conv, turns, all_text.hexdigest(), loss_chars, loss.hexdigest(), chars)],
             columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
         for batch in batches:
             done = []
             for conv_id, text, start, end in zip(batch["conv_id"], batch["formatted"], batch["loss_start"], batch["loss_end"]):
-                if conv_id != conv:
-                    if conv is not None:
+                if conv_id != conv or not turns:
+                    if turns:
                         done.append(result())
                     conv, turns, loss_chars, chars = conv_id, 0, 0, 0
                     all_text, loss = hashlib.sha256(), hashlib.sha256()
@@ -111,11 +111,14 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
                 loss.update(trained.encode())
             if done:
                 yield pd.concat(done)
-        if conv is not None:
+        if turns:
             yield result()
 
-    return rendered.repartition("conv_id").sortWithinPartitions("conv_id", "turn").mapInPandas(
-        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    in_order = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
+    # keys pass Python as text, since a column with nulls would turn whole numbers into floats
+    return in_order.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(
+        run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    ).withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def format_conversations(events: DataFrame) -> DataFrame:

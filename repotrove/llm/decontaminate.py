@@ -221,6 +221,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
+    """``docs`` without the documents that contain a benchmark item; rows without a key all stay."""
     leaks = materialise(find_leaks(docs, items, key=key, text=text).select(key).distinct(), "leaks")
     return docs.join(leaks, key, "left_anti")

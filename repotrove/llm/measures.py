@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,10 +66,11 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     keep = [field for field in docs.schema if field.name != text]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"{m} long" for m in MEASURES])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pd.DataFrame([measure(t) for t in batch[text]], columns=MEASURES, dtype="int64")
-            yield pd.concat([batch.drop(columns=text).reset_index(drop=True), values], axis=1)
+            values = np.array([measure(t) for t in batch.column(text).to_pylist()], np.int64).reshape(-1, len(MEASURES))
+            kept = [batch.column(f.name) for f in keep]
+            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, values.T)], [*(f.name for f in keep), *MEASURES])
 
-    return docs.mapInPandas(run, schema)
+    return docs.mapInArrow(run, schema)
 

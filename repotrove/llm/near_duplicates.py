@@ -191,7 +191,8 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     - ``text_id``: the lowest key among the documents with the same shingles.
 
     Words are what white space parts.  Null and empty texts have no shingles and count as copies of
-    each other.  Repeated rows are copies and all return.  Other columns are ignored.
+    each other.  Repeated rows are copies and all return.  Texts that only rows without a key have are
+    grouped with their copies alone.  Other columns are ignored.
     """
     kind = docs.schema[key].dataType.simpleString()
 
@@ -203,7 +204,9 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
                 bands.append(buckets(minhash(runs)) if len(runs) else [])
             yield pd.DataFrame({key: batch.iloc[:, 0], "node": nodes, "buckets": bands})
 
-    prints = materialise(docs.select(key, text).mapInPandas(fingerprint, f"`{key}` {kind}, node binary, buckets array<long>"), "fingerprints")
+    # keys pass Python as text, since a column with nulls would turn whole numbers into floats
+    prints = docs.select(F.col(key).cast("string"), text).mapInPandas(fingerprint, f"`{key}` string, node binary, buckets array<long>")
+    prints = materialise(prints.withColumn(key, F.col(key).cast(kind)), "fingerprints")
     texts = materialise(prints.groupBy("node").agg(F.min(key).alias("text_id"), F.first("buckets").alias("buckets")), "texts")
     members = texts.select("node", "text_id", F.posexplode("buckets").alias("band", "bucket"))
     # buckets with the same texts, as two near copies share many, are needed once: in the lowest band
@@ -246,7 +249,7 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
 def keep_one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the lowest key.
 
-    Rows with a repeated key and the same text become one row.
+    Rows with a repeated key and the same text become one row.  Rows without a key all stay.
     """
     groups = find_near_duplicates(docs, key=key, text=text)
     special = materialise(

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,10 +146,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id",
     )
     model = AdditiveModel.fit(sample[list(FEATURES)].to_numpy(float), sample["_label"].to_numpy(float))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = model.score(batch[list(FEATURES)].to_numpy(float))
-            yield batch[[key, "held_out"]].assign(score=score, predicted=(score >= cutoff).astype("int32"))
+            score = model.score(np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in FEATURES]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(key), batch.column("held_out"), pa.array(score), pa.array((score >= cutoff).astype("int32"))],
+                [key, "held_out", "score", "predicted"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return measured.mapInPandas(run, f"`{key}` {kind}, held_out boolean, score double, predicted int")
+    return measured.mapInArrow(run, f"`{key}` {kind}, held_out boolean, score double, predicted int")

@@ -123,6 +123,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id",
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that ``judge_documents`` rejects; a repeated key stays if one of its rows does."""
+    """``docs`` without the documents that ``judge_documents`` rejects.
+
+    A repeated key stays if one of its rows does; rows without a key all stay.
+    """
     judged = judge_documents(docs, labels, key=key).groupBy(key).agg(F.max("kept").alias("kept"))
     return docs.join(materialise(judged.where("not kept").select(key), "rejected"), key, "left_anti")
