@@ -86,6 +86,17 @@ def test_main_text(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in found) == sorted((i, text, len(text)) for i, _, _, text in pages)
 
 
+def test_pages_without_an_article_keep_what_few_pages_share(spark):
+    foot, story, quote = prose(20, 12), prose(21, 200), prose(22, 30)
+    texts = {
+        "near.copies": [story, edited(story, 90)],
+        "a.b": [story, edited(story, 90), edited(story, 40), f"{prose(23, 60)} {quote}", f"{prose(24, 60)} {quote}", prose(25, 60), prose(26, 60)],
+    }
+    pages = [(f"http://{host}/{i}", text) for host, own in texts.items() for i, text in enumerate(own)]
+    table = spark.createDataFrame([(i, url, f"<p>{text}" + f"<p>{foot}" * ("a.b" in url)) for i, (url, text) in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.url: r.text for r in main_text.extract_text(table).collect()} == dict(pages)
+
+
 def test_chats_are_folded_and_read_back(spark):
     # made up for the test: a chat whose texts imitate the template
     events = [
