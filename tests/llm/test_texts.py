@@ -79,6 +79,7 @@ def test_main_text(spark):
         (3, "http://a.b/3", f"<p>Something else.<p>{foot}", "Something else."),
         (4, "http://a.b/4", f"<p>Something else.<p>{foot}", "Something else."),
         (5, "http://c.d/5", f"<p>{foot}", foot),
+        (9, "http://e.f/9", f"<div>Plain text.</div><aside><article>{foot}</article></aside>", "Plain text."),
         (6, None, None, ""), (7, "x", "", ""), (8, "http://a.b/8", "<article></article><p>around", ""), (2, "http://a.b/2", f"<p>Only here.<p>{foot}", "Only here."),
     ]
     table = spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string")
@@ -86,6 +87,26 @@ def test_main_text(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in found) == sorted((i, text, len(text)) for i, _, _, text in pages)
 
 
+TEXT, TEASER = "The text of the page.", "One more."
+
+
+@pytest.mark.parametrize(("html", "marked"), [
+    (f"<div>{TEXT}</div><section id=comments><article class='comment-body'>{TEASER * 9}</article></section>", False),
+    (f"<div>{TEXT}</div><ol><li><article id='comment-7'>{TEASER * 9}</article></ol>", False),
+    (f"<div>{TEXT}</div><aside><article>{TEASER}</article></aside>", False),
+    (f"<div>{TEXT}</div><div class='sidebar'><article>{TEASER}</article><article>{TEASER}</article><article>{TEASER}</article></div>", False),
+    (f"<main class='has-sidebar'>{TEXT}</main>", True),
+    (f"<main class='sidebar' id='related-work'>{TEXT}</main>", True),
+    (f"<article class='post header'>{TEXT}</article>", True),
+    (f"<div class='sidebar-right'><article>{TEXT}</article></div><div>{TEASER}</div>", True),
+    (f"<div class='comments-right'><p>{TEASER}</p><main>{TEXT}</main></div>", True),
+    (f"<form><main>{TEXT}</main></form>", True),
+    (f"<div id='related-work'>{TEXT}</div>", False),
+])
+def test_names_and_hidden_articles_do_not_cost_the_text(html, marked):
+    assert main_text.blocks_of(html) == (marked, [TEXT])
+
+
 def test_pages_without_an_article_keep_what_few_pages_share(spark):
     foot, story, quote = prose(20, 12), prose(21, 200), prose(22, 30)
     texts = {
