@@ -30,11 +30,14 @@ INDEX_CHARS = 16_000_000
 CANDIDATES = 10_000
 # Bytes of text that a task searches at a time.
 PIECE_BYTES = 8_000_000
+# Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
-    """Lower-cased runs of letters and digits of each text."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
+    """Lower-cased runs of letters and digits of each text, or single letters in scripts without spaces."""
+    parted = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), UNSPACED, r" \1 ")
+    plain = pc.replace_substring_regex(parted, r"[^\pL\pN]+", " ")
     return pc.split_pattern(pc.utf8_trim(plain, " "), " ")
 
 
@@ -131,12 +134,15 @@ def build_indexes(keys: list[int], questions: pa.Array, answers: pa.Array | None
     mean = sum(map(len, both)) / max(1, len(both))
     classes: dict[int, list[Item]] = {}
     for key, question, answer, words in zip(keys, asked, answered, both):
-        if len(words) < RUN:
+        if not words:
             continue
         ids, count = np.unique([vocabulary[w] for w in words], return_counts=True)
         scores = rarity[ids] * count * (K1 + 1) / (count + K1 * (1 - B + B * len(words) / mean))
-        parts = [runs([vocabulary[w] for w in part]) for part in (question, answer) if any(part)]
-        window = 2 * max(32, 1 << (len(words) - 1).bit_length())
+        if len(words) < RUN:  # one exact run, looked for in short passages
+            parts, window = [runs([vocabulary[w] for w in words])], 2 * RUN
+        else:
+            parts = [runs([vocabulary[w] for w in part]) for part in (question, answer) if any(part)]
+            window = 2 * max(32, 1 << (len(words) - 1).bit_length())
         classes.setdefault(window, []).append(Item(key, ids, scores / scores.sum(), parts))
     return list(vocabulary), [BlockIndex(w, items, len(vocabulary), threshold) for w, items in sorted(classes.items())]
 
@@ -177,9 +183,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
     """One row (key, item_key, score) for each document and each benchmark item that it contains.
 
     An item is found if a passage scores ``threshold`` or more and holds at least the share ``overlap``
-    of the 5-word runs of the question, and of the answer.  Items of fewer than five words say too
-    little and are never found.  Null and empty texts contain nothing.  Repeated documents are all
-    reported, repeated items once.  Other columns are ignored.
+    of the 5-word runs of the question, and of the answer.  An item of fewer than five words is found
+    where they follow each other exactly, so one of a single word is found wherever that word is used.
+    In scripts without spaces each letter is a word.  Null and empty texts contain nothing.  Repeated
+    documents are all reported, repeated items once.  Other columns are ignored.
     """
     spark = docs.sparkSession
     columns = [c for c in (question, answer) if c]

@@ -107,6 +107,14 @@ def test_leaks_are_found_wherever_they_stand(spark, make_docs):
     assert decontaminate.remove_leaks(make_docs(docs + half), spark.createDataFrame(items, "item_id long, text string")).count() == 2
 
 
+def test_short_items_and_scripts_without_spaces_leak_too(spark, make_docs):
+    items = [(1, "Who wrote Hamlet?"), (2, "水在标准大气压下的沸点是一百摄氏度"), (3, "日本で一番高い山は富士山です。"), (4, "你好吗"), (5, "?!")]
+    docs = [(i, f"{prose(i, 70)} {items[i - 1][1]} {prose(10 + i, 40)}") for i in range(1, 6)]
+    docs += [(6, "我们知道" + items[1][1] + "这是常识"), (7, "Hamlet wrote who"), (8, "吗好你"), (9, "who wrote the play Hamlet")]
+    found = decontaminate.find_leaks(make_docs(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4), (6, 2)]
+
+
 def test_url_verdicts(spark):
     cases = {
         "https://Example.ORG/es/x?q": ("example.org", "/es/x", "example.org/es/", "block"),
