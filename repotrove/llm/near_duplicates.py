@@ -183,6 +183,10 @@ def connect(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def fingerprint_of(runs: np.ndarray) -> bytes:
+    return blake2b(runs.tobytes(), digest_size=16).digest()
+
+
 def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: key, class_id, n_links, text_id.
 
@@ -191,8 +195,8 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     - ``text_id``: the lowest key among the documents with the same shingles.
 
     Words are what white space parts.  Null and empty texts have no shingles and count as copies of
-    each other.  Repeated rows are copies and all return.  Texts that only rows without a key have are
-    grouped with their copies alone.  Other columns are ignored.
+    each other.  Repeated rows are copies and all return.  Rows without a key are compared like all
+    others; a group that has no key at all has a null ``class_id``.  Other columns are ignored.
     """
     kind = docs.schema[key].dataType.simpleString()
 
@@ -200,7 +204,7 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
         for batch in batches:
             nodes, bands = [], []
             for runs in shingles(batch.iloc[:, 1]):
-                nodes.append(blake2b(runs.tobytes(), digest_size=16).digest())
+                nodes.append(fingerprint_of(runs))
                 bands.append(buckets(minhash(runs)) if len(runs) else [])
             yield pd.DataFrame({key: batch.iloc[:, 0], "node": nodes, "buckets": bands})
 
@@ -221,15 +225,23 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(shingles(batch["_text"]))
-            same = [blake2b(s.tobytes(), digest_size=16).digest() == node for s, node in zip(sets, batch["node"])]
+            same = [fingerprint_of(s) == node for s, node in zip(sets, batch["node"])]
             yield batch[["node", "kept"]].assign(minhash=[minhash(s).tobytes() for s in sets], runs=[s.tobytes() for s in sets])[same]
 
     # a repeated key may stand for different texts, so the text must have the fingerprint as well
     candidates = mark_possible(docs.select(F.col(key).alias("text_id"), F.col(text).alias("_text")), "text_id", wanted, "text_id")
-    described = (
-        candidates.where("_possible").select("text_id", "_text").join(wanted, "text_id")
-        .mapInPandas(describe, "node binary, kept int, minhash binary, runs binary").dropDuplicates(["node"])
-    )
+    found = candidates.where("_possible").select("text_id", "_text").join(wanted, "text_id").select("node", "kept", "_text")
+    without_key = wanted.where("text_id is null").select("node", "kept")
+    if not without_key.isEmpty():
+        # no key leads to these texts, so the rows without one are searched for their fingerprints
+        def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(node=[fingerprint_of(s) for s in shingles(batch["_text"])])
+
+        named = docs.where(F.col(key).isNull()).select(F.col(text).alias("_text")).mapInPandas(name, "_text string, node binary")
+        own = mark_possible(named, "node", without_key, "node").where("_possible").select("node", "_text").dropDuplicates(["node"])
+        found = found.unionByName(own.join(without_key, "node"))
+    described = found.mapInPandas(describe, "node binary, kept int, minhash binary, runs binary").dropDuplicates(["node"])
     blocks = F.ceil(F.col("size") / BLOCK)
     dealt = (
         members.select("node", "bucket", "band", blocks.alias("_blocks"), F.pmod(F.xxhash64("node"), blocks).alias("own"))

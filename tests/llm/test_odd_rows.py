@@ -61,6 +61,17 @@ def test_filters_keep_clean_rows_and_all_columns(odd_docs, labels, items, name):
     assert run(odd_docs.where("false"), labels.where("false"), items.where("false")).collect() == []
 
 
+def test_texts_without_a_key_keep_their_links(make_docs):
+    words = prose(1, 90).split()
+    near = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in (0, 1, 2)]
+    alone = prose(2, 90)
+    docs = make_docs([(7, near[0]), (None, near[1]), (None, near[1]), (None, near[2]), (None, alone), (None, f"{alone} more")])
+    found = near_duplicates.find_near_duplicates(docs).collect()
+    assert sorted(((r.doc_id, r.class_id, r.n_links, r.text_id) for r in found), key=str) == sorted(
+        [(7, 7, 2, 7), *[(None, 7, 2, None)] * 3, *[(None, None, 1, None)] * 2], key=str)
+    assert near_duplicates.keep_one_per_group(docs).count() == 6
+
+
 def test_pages_and_chats_without_keys(spark):
     pages = spark.createDataFrame([(None, None, None, 1), (LARGE, "http://a.b/c", "<p>One.", 2), (None, "http://a.b/d", "<main>Two.", 3)], "page_id long, url string, html string, text int").coalesce(1)
     assert {(r.page_id, r.text) for r in main_text.extract_text(pages).collect()} == {(None, ""), (LARGE, "One."), (None, "Two.")}
