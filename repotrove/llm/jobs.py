@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotrove.llm import bpe, decontaminate, main_text, near_duplicates, quality_model, quality_rules, secret_scan
+from repotrove.llm import bpe, collocations, decontaminate, main_text, near_duplicates, quality_model, quality_rules, secret_scan, simhash
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,13 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by fixed rules and by cutoffs that spare good documents."""
     return quality_rules.judge_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def link_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints differ in four bits or fewer."""
+    return simhash.link_fingerprints(read(spark, tables_dir, "documents"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the phrases of each language whose words belong together."""
+    return collocations.find_collocations(read(spark, tables_dir, "documents"))
