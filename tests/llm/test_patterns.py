@@ -78,7 +78,7 @@ def plain_runs(words: list) -> list[tuple[int, int, int]]:
 
 def test_runs_equal_a_search_of_all_periods():
     rng, seen = random.Random(8), 0
-    for _ in range(800):
+    for _ in range(1500):
         n, kinds = rng.choice([0, 1, 5, 60, 200, 700]), rng.choice([1, 2, 3, 1000])
         words = [rng.randrange(kinds) for _ in range(n)]
         for _ in range(rng.randrange(4) if n > 8 else 0):  # repeated passages, some of them made of repetitions
