@@ -111,7 +111,7 @@ def frequent_phrases(docs: DataFrame, *, text: str, lang: str, at_least: int) ->
         return pd.concat([found, pd.DataFrame({"lang": [key[0]], "phrase": [None], "size": [0], "n": [words]})])
 
     sent = texts.mapInArrow(send, "lang string, share long, phrases binary, counts binary")
-    return sent.groupBy("lang", "share").applyInPandas(add_up, "lang string, phrase string, size int, n long")
+    return sent.repartition(shares, "lang", "share").groupBy("lang", "share").applyInPandas(add_up, "lang string, phrase string, size int, n long")
 
 
 def first_words(phrase: str, k: str | int) -> Column:

@@ -74,7 +74,9 @@ def variants(prints: DataFrame) -> DataFrame:
         for start, size in SEGMENTS for bit in range(start, start + size)
     ]
     rest = F.expr("shiftrightunsigned(print, cut.start)").bitwiseAND(F.col("cut.rest").cast("long"))
-    return prints.withColumn("cut", F.explode(F.array(*cuts))).withColumn("bucket", F.col("cut.tag").bitwiseOR(rest)).drop("cut")
+    # a fixed number of partitions, since a few megabytes of prints have 64 times as many variants
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+    return spread.withColumn("cut", F.explode(F.array(*cuts))).withColumn("bucket", F.col("cut.tag").bitwiseOR(rest)).drop("cut")
 
 
 def distance(a: str, b: str) -> Column:
