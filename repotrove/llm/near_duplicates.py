@@ -7,8 +7,10 @@
    are verified on the shingles themselves.
 4. Linked texts form groups.
 
-A bucket of any size is dealt out in blocks of texts, and a task returns one row per text, not per
-pair, so many copies of one text never meet in one task or grow into a list of all pairs.
+A large bucket is dealt out in blocks.  A text goes to one block only, and meets the texts there and one
+representative of the bucket, which every block holds.  That links a large group of near copies in time
+proportional to its size.  Only where a large bucket still holds several groups are these compared with
+each other, the smaller ones with all of the bucket.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ BANDS, ROWS = 25, 5
 VALUES = BANDS * ROWS
 STEP = 25
 TOLERANCE = 1e-4
-# Texts of a bucket that one task compares with as many others.
+# Texts of a bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 400
 COLUMNS = 8192
 
@@ -120,10 +122,10 @@ def shared_runs(sets: list[np.ndarray], first: int) -> np.ndarray:
 
 
 def link_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Compare the texts of two blocks of a bucket, or of one block with itself.
+    """Compare the texts of two blocks of a bucket, or of one block with itself, unless ``label`` is equal.
 
-    Returns (node, root, links): for each linked text the first text it hangs together with here, and
-    its number of links.  A pair that shares several buckets counts in the one of the lowest band.
+    Returns (node, root, near): for each linked text the first text it hangs together with here, and one
+    that it is similar to.  A pair that an earlier bucket has compared already is left out.
     """
     rows = rows.sort_values("node")
     low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
@@ -135,10 +137,12 @@ def link_block(rows: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(s, np.uint64) for s in rows["runs"]]
     kept = (rows["kept"].to_numpy()[:, None] >> np.arange(BANDS)) & 1 == 1
     keys = buckets(values)
+    label = pd.factorize(rows["label"])[0]
     if low == high:
         a, b = np.triu_indices(len(rows), 1)
     else:
         a, b = (x.ravel() for x in np.meshgrid(np.arange(split), np.arange(split, len(rows)), indexing="ij"))
+    a, b = a[label[a] != label[b]], b[label[a] != label[b]]
     for earlier in range(band):
         fresh = ~((keys[a, earlier] == keys[b, earlier]) & kept[a, earlier])
         a, b = a[fresh], b[fresh]
@@ -152,7 +156,8 @@ def link_block(rows: pd.DataFrame) -> pd.DataFrame:
             common = shared_runs(sets, split)[a, b - split]
         linked = common >= THRESHOLD * (size[a] + size[b] - common) - 1e-6
         a, b = a[linked], b[linked]
-    links = np.bincount(a, minlength=len(rows)) + np.bincount(b, minlength=len(rows))
+    near = np.full(len(rows), -1)
+    near[a], near[b] = b, a
     root = np.arange(len(rows))
     while len(a):
         best = np.minimum(root[a], root[b])
@@ -161,7 +166,34 @@ def link_block(rows: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(root, a, best)
         np.minimum.at(root, b, best)
     node = rows["node"].to_numpy()
-    return pd.DataFrame({"node": node, "root": node[root], "links": links})[links > 0]
+    return pd.DataFrame({"node": node, "root": node[root], "near": node[near]})[near >= 0]
+
+
+def deal(members: DataFrame) -> DataFrame:
+    """``members`` with the block ``own``, and the blocks ``low`` and ``high`` that it is compared in.
+
+    Each text has one block of its bucket; the bucket's representative ``rep`` is in all of them.
+    """
+    blocks, number = F.ceil(F.col("size") / BLOCK), F.xxhash64("node")
+    own = F.when(number == F.col("rep"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(number, blocks)))
+    return members.withColumn("own", F.explode(own)).select("node", "bucket", "band", "own", F.col("own").alias("low"), F.col("own").alias("high"), F.col("node").alias("label"))
+
+
+def deal_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Like ``deal``, for those large buckets whose texts are not all of one group: (node, label) in ``labels``.
+
+    The texts outside a bucket's largest group fill its first blocks, which are compared with all
+    blocks; the blocks of the largest group are compared with those only.
+    """
+    large = members.where(F.col("size") > BLOCK).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    groups = large.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("label", "n").alias("_main"), F.max("n").alias("_most"), F.sum("n").alias("_all")).where("_most < _all")
+    others, number = F.ceil((F.col("_all") - F.col("_most")) / BLOCK), F.xxhash64("node")
+    blocks, is_main = others + F.ceil(F.col("_most") / BLOCK), F.col("label") == F.col("_main")
+    own = F.when(is_main, others + F.pmod(number, blocks - others)).otherwise(F.pmod(number, others))
+    met = F.sequence(F.lit(0).cast("long"), F.when(is_main, others).otherwise(blocks) - 1)
+    return large.join(groups, "bucket").withColumns({"own": own, "_met": met}).withColumn("_other", F.explode("_met")).select(
+        "node", "bucket", "band", "own", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"), "label")
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -188,11 +220,14 @@ def fingerprint_of(runs: np.ndarray) -> bytes:
 
 
 def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: key, class_id, n_links, text_id.
+    """One row per row of ``docs``: key, class_id, text_id, near_id.
 
     - ``class_id``: the lowest key among all documents that hang together by links or equal shingles;
-    - ``n_links``: how many different texts are linked to this one;
-    - ``text_id``: the lowest key among the documents with the same shingles.
+    - ``text_id``: the lowest key among the documents with the same shingles, which stands for their text;
+    - ``near_id``: the ``text_id`` of a different text that this one is similar to, null if there is none.
+
+    So the links are pairs of texts that hold each group together; a large group has many more pairs
+    that are similar, and these are not listed.
 
     Words are what white space parts.  Null and empty texts have no shingles and count as copies of
     each other.  Repeated rows are copies and all return.  Rows without a key are compared like all
@@ -215,12 +250,35 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     members = texts.select("node", "text_id", F.posexplode("buckets").alias("band", "bucket"))
     # buckets with the same texts, as two near copies share many, are needed once: in the lowest band
     shared = (
-        members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("node")).alias("_all"), F.sum(F.hash("node")).alias("_sum"))
-        .where("size > 1").groupBy("size", "_all", "_sum").agg(F.min_by("bucket", "band").alias("bucket"))
-        .select("bucket", "size")
+        members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("node")).alias("_all"), F.sum(F.hash("node")).alias("_sum"), F.min(F.xxhash64("node")).alias("rep"))
+        .where("size > 1").groupBy("size", "_all", "_sum", "rep").agg(F.min_by("bucket", "band").alias("bucket"))
+        .select("bucket", "size", "rep")
     )
     members = materialise(members.join(shared, "bucket"), "members")
-    wanted = materialise(members.groupBy("node", "text_id").agg(F.expr("bit_or(shiftleft(1, band))").alias("kept")), "wanted")
+    compared = F.when(F.col("size") <= BLOCK, F.expr("shiftleft(1, band)")).otherwise(0)  # buckets in which every pair meets
+    wanted = materialise(members.groupBy("node", "text_id").agg(F.bit_or(compared).alias("kept")), "wanted")
+    links = compare(deal(members), describe_texts(docs, wanted, key, text))
+    labels = connect(links.select("node", "root"))
+    apart = materialise(deal_groups(members, labels), "apart")
+    if not apart.isEmpty():
+        again = materialise(wanted.join(apart.select("node").distinct(), "node", "left_semi"), "wanted")
+        links = links.unionByName(compare(apart, describe_texts(docs, again, key, text)))
+        labels = connect(links.select("node", "root"))
+    near = links.groupBy("node").agg(F.first("near").alias("near")).join(texts.select(F.col("node").alias("near"), F.col("text_id").alias("near_id")), "near")
+    grouped = texts.select("node", "text_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    lowest = grouped.groupBy("label").agg(F.min("text_id").alias("class_id"))
+    named = grouped.join(lowest, "label").join(near.select("node", "near_id"), "node", "left")
+    return prints.select(key, "node").join(named, "node").select(key, "class_id", "text_id", "near_id")
+
+
+def compare(dealt: DataFrame, described: DataFrame) -> DataFrame:
+    """The links (node, root, near) found in all blocks of all buckets."""
+    return materialise(
+        dealt.join(described, "node").groupBy("bucket", "low", "high").applyInPandas(link_block, "node binary, root binary, near binary"), "links")
+
+
+def describe_texts(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
+    """(node, kept, minhash, runs) for each text ``wanted``, found in ``docs`` by its ``text_id``."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -241,21 +299,7 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
         named = docs.where(F.col(key).isNull()).select(F.col(text).alias("_text")).mapInPandas(name, "_text string, node binary")
         own = mark_possible(named, "node", without_key, "node").where("_possible").select("node", "_text").dropDuplicates(["node"])
         found = found.unionByName(own.join(without_key, "node"))
-    described = found.mapInPandas(describe, "node binary, kept int, minhash binary, runs binary").dropDuplicates(["node"])
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = (
-        members.select("node", "bucket", "band", blocks.alias("_blocks"), F.pmod(F.xxhash64("node"), blocks).alias("own"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .select("node", "bucket", "band", "own", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"))
-    )
-    links = materialise(
-        dealt.join(described, "node").groupBy("bucket", "low", "high").applyInPandas(link_block, "node binary, root binary, links long"), "links")
-    labels = connect(links.select("node", "root"))
-    counted = links.groupBy("node").agg(F.sum("links").alias("n_links")).join(labels, "node")
-    grouped = texts.select("node", "text_id").join(counted, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    lowest = grouped.groupBy("label").agg(F.min("text_id").alias("class_id"))
-    named = grouped.join(lowest, "label").select("node", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_id")
-    return prints.select(key, "node").join(named, "node").select(key, "class_id", "n_links", "text_id")
+    return found.mapInPandas(describe, "node binary, kept int, minhash binary, runs binary").dropDuplicates(["node"])
 
 
 def keep_one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -67,8 +67,8 @@ def test_texts_without_a_key_keep_their_links(make_docs):
     alone = prose(2, 90)
     docs = make_docs([(7, near[0]), (None, near[1]), (None, near[1]), (None, near[2]), (None, alone), (None, f"{alone} more")])
     found = near_duplicates.find_near_duplicates(docs).collect()
-    assert sorted(((r.doc_id, r.class_id, r.n_links, r.text_id) for r in found), key=str) == sorted(
-        [(7, 7, 2, 7), *[(None, 7, 2, None)] * 3, *[(None, None, 1, None)] * 2], key=str)
+    assert sorted(((r.doc_id, r.class_id, r.text_id) for r in found), key=str) == sorted(
+        [(7, 7, 7), *[(None, 7, None)] * 3, *[(None, None, None)] * 2], key=str)
     assert near_duplicates.keep_one_per_group(docs).count() == 6
 
 

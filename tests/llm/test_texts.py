@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from repotrove.llm import bpe, chat, main_text, near_duplicates, token_counts
 
@@ -40,13 +41,28 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(make_docs, monkeypatch)
     docs = make_docs(texts)
     found = near_duplicates.find_near_duplicates(docs).collect()
     assert {r.doc_id: r.class_id for r in found} == group
-    links = {i: len({s for s in sets.values() if s != sets[i] and near(s, sets[i])}) for i in sets}
-    assert {r.doc_id: r.n_links for r in found} == links
+    copies = {i: min(j for j in sets if sets[j] == sets[i]) for i in sets}
+    assert {r.doc_id: r.text_id for r in found} == copies
+    linked = {i: {copies[j] for j in sets if sets[j] != sets[i] and near(sets[j], sets[i])} for i in sets}
+    assert all(r.near_id in linked[r.doc_id] if linked[r.doc_id] else r.near_id is None for r in found)
     kept = near_duplicates.keep_one_per_group(docs.union(docs.limit(5)))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
     assert near_duplicates.find_near_duplicates(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [40, 400, 4000])
+def test_a_text_is_not_sent_more_often_in_a_larger_bucket(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    number = F.xxhash64("node")
+    members = spark.range(size).select(F.col("id").cast("string").cast("binary").alias("node"), F.lit(1).alias("bucket"), F.lit(0).alias("band"), F.lit(size).alias("size"))
+    members = members.crossJoin(members.agg(F.min(number).alias("rep")))
+    assert near_duplicates.deal(members).count() == size + size // 10 - 1  # one block each, but for the representative
+    # three texts hang together with no other: only they are met by all others
+    labelled = lambda alone: members.select("node", F.when(F.col("node").cast("string").isin(alone), F.col("node")).otherwise(F.lit(b"x")).alias("label"))
+    assert near_duplicates.deal_groups(members, labelled([])).count() == 0
+    assert near_duplicates.deal_groups(members, labelled(["0", "1", "2"])).where("label = cast('x' as binary)").count() == size - 3
+
+
 def test_token_ids_equal_the_tokenizer_and_decode_to_the_text(make_docs):
     texts = ODD + [(10, "Don't  stop\n\n  now\t\u00a0x"), (11, "日本語 123 émoji 👩‍💻!! \x1c\x85 <|endoftext|>"), (12, prose(1, 500))]
     plain = tiktoken.Encoding("plain", pat_str=bpe.PRE_TOKEN.pattern, mergeable_ranks=bpe.read_ranks(), special_tokens={})
