@@ -51,9 +51,9 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Item:
-    """An item's number, the ids of its distinct words with their scores, and its runs of words."""
+    """An item's place in the list, the ids of its distinct words with their scores, and its runs of words."""
 
-    key: int
+    place: int
     words: np.ndarray
     scores: np.ndarray
     parts: list[set[tuple[int, ...]]]
@@ -115,7 +115,7 @@ class BlockIndex:
         return half >> 32, (half & 0xFFFFFFFF) - 1, block[passed]
 
 
-def build_indexes(keys: list[int], questions: pa.Array, answers: pa.Array | None, threshold: float) -> tuple[list[str], list[BlockIndex]]:
+def build_indexes(questions: pa.Array, answers: pa.Array | None, threshold: float) -> tuple[list[str], list[BlockIndex]]:
     """The vocabulary of all items, and an index for each class of item lengths.
 
     Without ``answers`` the second half of an item stands for its answer.
@@ -133,7 +133,7 @@ def build_indexes(keys: list[int], questions: pa.Array, answers: pa.Array | None
     rarity = np.log1p((len(both) - frequency + 0.5) / (frequency + 0.5))
     mean = sum(map(len, both)) / max(1, len(both))
     classes: dict[int, list[Item]] = {}
-    for key, question, answer, words in zip(keys, asked, answered, both):
+    for number, (question, answer, words) in enumerate(zip(asked, answered, both)):
         if not words:
             continue
         ids, count = np.unique([vocabulary[w] for w in words], return_counts=True)
@@ -143,7 +143,7 @@ def build_indexes(keys: list[int], questions: pa.Array, answers: pa.Array | None
         else:
             parts = [runs([vocabulary[w] for w in part]) for part in (question, answer) if any(part)]
             window = 2 * max(32, 1 << (len(words) - 1).bit_length())
-        classes.setdefault(window, []).append(Item(key, ids, scores / scores.sum(), parts))
+        classes.setdefault(window, []).append(Item(number, ids, scores / scores.sum(), parts))
     return list(vocabulary), [BlockIndex(w, items, len(vocabulary), threshold) for w, items in sorted(classes.items())]
 
 
@@ -175,7 +175,7 @@ def search(index: BlockIndex, ids: np.ndarray, doc: np.ndarray, place: np.ndarra
                 found = {n: {tuple(words[j : j + n]) for j in range(len(words) - n + 1)} for n in range(1, RUN + 1)}
             item = index.blocks[block[i]][column]
             if all(sum(r in found[len(r)] for r in part) >= overlap * len(part) for part in item.parts):
-                yield int(d[i]), item.key, float(scores[i, column])
+                yield int(d[i]), item.place, float(scores[i, column])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
@@ -185,25 +185,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
     An item is found if a passage scores ``threshold`` or more and holds at least the share ``overlap``
     of the 5-word runs of the question, and of the answer.  An item of fewer than five words is found
     where they follow each other exactly, so one of a single word is found wherever that word is used.
-    In scripts without spaces each letter is a word.  Null and empty texts contain nothing.  Repeated
-    documents are all reported, repeated items once.  Other columns are ignored.
+    In scripts without spaces each letter is a word.  Null and empty texts contain nothing.
+
+    ``item_key`` is only reported, never compared: different texts under one key are different items and
+    may give a row each, and so do items without a key.  Items equal in key and text count once; repeated
+    documents are all reported.  Other columns are ignored.
     """
     spark = docs.sparkSession
     columns = [c for c in (question, answer) if c]
-    items = items.groupBy(F.col(item_key).cast("long").alias("_item")).agg(*[F.min(c).alias(f"_{i}") for i, c in enumerate(columns)])
-    items = items.where("_item is not null")
+    item_kind = items.schema[item_key].dataType.simpleString()
+    items = items.select(F.col(item_key).alias("_item"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(columns)]).distinct()
     chars = items.agg(F.sum(sum((F.coalesce(F.length(f"_{i}"), F.lit(0)) for i in range(len(columns))), F.lit(0)))).first()[0] or 0
     shards = 1 + chars // INDEX_CHARS
     kind = docs.schema[key].dataType.simpleString()
 
     def leaks(shard: int) -> DataFrame:
-        table = items.where(F.pmod(F.xxhash64("_item"), F.lit(shards)) == shard).orderBy("_item").toArrow()
-        column = lambda i: table[f"_{i}"].combine_chunks()
-        shared = spark.sparkContext.broadcast(
-            build_indexes(table["_item"].to_pylist(), column(0), column(1) if answer else None, threshold))
+        table = items.where(F.pmod(F.xxhash64("_0"), F.lit(shards)) == shard).orderBy(*items.columns).toArrow().combine_chunks()
+        column = lambda name: pa.concat_arrays(table[name].chunks) if table.num_rows else pa.array([], table[name].type)
+        shared = spark.sparkContext.broadcast((column("_item"), *build_indexes(column("_0"), column("_1") if answer else None, threshold)))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, indexes = shared.value
+            names, vocabulary, indexes = shared.value
             vocabulary = pa.array(vocabulary, pa.string())
             for batch in (piece for batch in batches for piece in pieces(batch)):
                 words = split_words(batch.column(1))
@@ -217,9 +219,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
                         found[d, item] = max(score, found.get((d, item), 0.0))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array([d for d, _ in found], pa.int64())),
-                    pa.array([i for _, i in found], pa.int64()), pa.array(found.values(), pa.float64())], [key, item_key, "score"])
+                    names.take(pa.array([i for _, i in found], pa.int64())), pa.array(found.values(), pa.float64())], [key, item_key, "score"])
 
-        return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, `{item_key}` long, score double")
+        return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, `{item_key}` {item_kind}, score double")
 
     found = leaks(0)
     for shard in range(1, shards):

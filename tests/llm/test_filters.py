@@ -107,6 +107,68 @@ def test_leaks_are_found_wherever_they_stand(spark, make_docs):
     assert decontaminate.remove_leaks(make_docs(docs + half), spark.createDataFrame(items, "item_id long, text string")).count() == 2
 
 
+def test_every_item_is_searched_for_whatever_its_key(spark, make_docs):
+    items = [("mmlu-7", prose(1, 30)), ("mmlu-7", prose(2, 30)), (None, prose(3, 30)), (None, prose(4, 30)), ("mmlu-7", prose(1, 30))]
+    docs = make_docs([(i, f"{prose(20 + i, 50)} {prose(i, 30)} {prose(30 + i, 50)}") for i in range(1, 6)])
+    table = spark.createDataFrame([(*item, 1.0) for item in items], "item_id string, text string, score double")
+    found = decontaminate.find_leaks(docs, table).collect()
+    assert sorted((r.doc_id, r.item_id or "") for r in found) == [(1, "mmlu-7"), (2, "mmlu-7"), (3, ""), (4, "")]
+    assert [r.doc_id for r in decontaminate.remove_leaks(docs, table).collect()] == [5]
+
+
+def plain_leaks(docs, items, threshold, overlap):
+    """Score every item against every passage: {(document, item): best score} of those found."""
+    split = lambda text: re.findall(r"[a-z0-9]+", text.lower())
+    runs_of = lambda words: {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    parts = [(split(q), split(a)) for q, a in items]
+    both = [q + a for q, a in parts]
+    mean, found = sum(map(len, both)) / len(both), {}
+    for number, words in enumerate(both):
+        weights = {}
+        for word in set(words):
+            holding, times = sum(word in other for other in both), words.count(word)
+            weights[word] = np.log1p((len(both) - holding + 0.5) / (holding + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(words) / mean))
+        total, window = sum(weights.values()), 64
+        while window < 2 * len(words):
+            window *= 2
+        for doc, text in docs:
+            said = split(text)
+            for start in range(-window // 2, len(said), window // 2):
+                passage = said[max(0, start) : start + window]
+                score = sum(weights.get(w, 0) for w in set(passage)) / total
+                held = {tuple(passage[i : i + 5]) for i in range(len(passage) - 4)} | {tuple(passage[i : i + n]) for n in range(1, 5) for i in range(len(passage) - n + 1)}
+                if score >= threshold and all(len(runs_of(p) & held) >= overlap * len(runs_of(p)) for p in parts[number] if p):
+                    found[doc, number] = max(score, found.get((doc, number), 0))
+    return found
+
+
+@pytest.mark.parametrize("separate", [False, True])
+def test_the_index_finds_what_scoring_all_items_against_all_passages_finds(spark, make_docs, separate):
+    rng = np.random.default_rng(6)
+    common = prose(0, 40).replace(".", "").split()  # words that all items and documents share
+    mixed = lambda seed, n: " ".join(w if rng.random() < 0.7 else rng.choice(common) for w in prose(seed, n).split())
+    items = [(mixed(i, int(rng.integers(6, 60))), mixed(100 + i, int(rng.integers(5, 30)))) for i in range(40)]
+    docs = []
+    for i in range(160):
+        question, answer = items[i % 40]
+        worn = " ".join(w if rng.random() > 0.025 * (i // 40) * 2 else "worn" for w in f"{question} {answer}".split())
+        docs.append((i, f"{mixed(300 + i, int(rng.integers(0, 200)))} {worn} {mixed(500 + i, 40)}"))
+    if separate:
+        table = spark.createDataFrame([(i, q, a) for i, (q, a) in enumerate(items)], "item_id int, text string, answer string")
+        found = decontaminate.find_leaks(make_docs(docs), table, answer="answer")
+        want = plain_leaks(docs, items, 0.6, 0.5)
+    else:
+        halves = []
+        for q, a in items:
+            words = f"{q} {a}".split()
+            halves.append((" ".join(words[: (len(words) + 1) // 2]), " ".join(words[(len(words) + 1) // 2 :])))
+        table = spark.createDataFrame([(i, f"{q} {a}") for i, (q, a) in enumerate(items)], "item_id int, text string")
+        found, want = decontaminate.find_leaks(make_docs(docs), table), plain_leaks(docs, halves, 0.6, 0.5)
+    got = {(r.doc_id, r.item_id): r.score for r in found.collect()}
+    assert got.keys() == want.keys() and 60 < len(want) < 160
+    assert all(got[k] == pytest.approx(want[k], abs=1e-5) for k in want)
+
+
 def test_short_items_and_scripts_without_spaces_leak_too(spark, make_docs):
     items = [(1, "Who wrote Hamlet?"), (2, "水在标准大气压下的沸点是一百摄氏度"), (3, "日本で一番高い山は富士山です。"), (4, "你好吗"), (5, "?!")]
     docs = [(i, f"{prose(i, 70)} {items[i - 1][1]} {prose(10 + i, 40)}") for i in range(1, 6)]
