@@ -29,8 +29,10 @@ def fold_events(events: DataFrame) -> DataFrame:
     role and text.  ``delta`` appends its text, ``edit`` replaces all text so far, ``regenerate``
     empties the message and removes the later messages that had been opened by then.  Any other kind
     only opens the message.  A message's role is the first one logged for it; null roles and texts
-    count as empty.  A repeated ``delta`` row appends twice.  Extra columns are ignored.
+    count as empty.  Events without a ``seq`` come before all others, in order of their texts.  A
+    repeated ``delta`` row appends twice.  Extra columns are ignored.
     """
+    events = events.withColumn("seq", F.coalesce("seq", F.lit(-(1 << 63))))
     message = Window.partitionBy("conv_id", "turn")
     resets = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))).over(message)
     is_text = F.col("kind").isin("delta", "edit") & (F.col("seq") >= F.coalesce("_reset", "seq"))
@@ -118,7 +120,7 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     # keys pass Python as text, since a column with nulls would turn whole numbers into floats
     return in_order.withColumn("conv_id", F.col("conv_id").cast("string")).mapInPandas(
         run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    ).withColumn("conv_id", F.col("conv_id").cast("long"))
+    ).withColumn("conv_id", F.col("conv_id").cast(rendered.schema["conv_id"].dataType))
 
 
 def format_conversations(events: DataFrame) -> DataFrame:

@@ -140,9 +140,14 @@ def score_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id",
         key, F.coalesce(held_out, F.lit(False)).alias("held_out"), *[F.expr(f).cast("double").alias(n) for n, f in FEATURES.items()])
     measured = materialise(measured, "quality-features")
     known = labels.where(~held_out & F.col(label).isNotNull()).groupBy(key).agg(F.min(label).alias("_label"))
+    # the lowest hashes of all are among those below this bound, however many documents are labelled
+    number = F.xxhash64(key)
+    labelled = max(1, measured.select(key).distinct().join(known, key).count())
+    share = min(1.0, (training_rows + 10 * training_rows**0.5 + 100) / labelled)
+    low = number <= F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
     sample = (
-        measured.dropDuplicates([key]).join(known, key)
-        .orderBy(F.xxhash64(key)).limit(training_rows).select("_label", *FEATURES).toPandas()
+        measured.where(low).dropDuplicates([key]).join(known.where(low), key)
+        .orderBy(number).limit(training_rows).select("_label", *FEATURES).toPandas()
     )
     model = AdditiveModel.fit(sample[list(FEATURES)].to_numpy(float), sample["_label"].to_numpy(float))
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repotrove.llm.measures import measure_texts
+from repotrove.llm.measures import MEASURES, measure_texts
 from repotrove.llm.work import materialise
 
 MIN_WORDS = 50
@@ -77,7 +77,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, *, key: str, label: st
     ])
     counts = (
         measured.dropDuplicates([key]).join(good, key, "left_semi")
-        .select(F.coalesce(stratum, F.lit("")).alias("stratum"), F.explode(steps).alias("s"))
+        .select(F.col(stratum).cast("string").alias("stratum"), F.explode(steps).alias("s"))
         .groupBy("stratum", "s.rule", "s.step").count()
     )
     counts = materialise(counts, "rule-counts")
@@ -93,7 +93,8 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, *, key: str, label: st
 
 def judge_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
                     label: str = "quality", stratum: str = "lang", risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """One row per document: key, stratum, the measures of its whole text, base_failed, broken_rule, kept.
+    """One row per document: key, the five measures that the fixed rules and ratios start from, base_failed,
+    kept, broken_rule, stratum, and all other measures of its whole text.
 
     - ``base_failed``: under 50 words, or over half of the words in repeated 3-word windows.
     - ``broken_rule``: the first learnt rule the document breaks, else null.
@@ -114,11 +115,10 @@ def judge_documents(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id",
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        measured.withColumn("_stratum", F.coalesce(stratum, F.lit("")))
-        .join(per_stratum, F.col("_stratum") == per_stratum["stratum"], "left")
+        measured.join(per_stratum.withColumnRenamed("stratum", "_stratum"), F.col(stratum).cast("string").eqNullSafe(F.col("_stratum")), "left")
         .withColumns({"base_failed": base_failed, "broken_rule": broken})
         .withColumn("kept", ~F.col("base_failed") & F.col("broken_rule").isNull())
-        .drop("_stratum", "_cutoffs", per_stratum["stratum"])
+        .select(key, *MEASURES[:5], "base_failed", "kept", "broken_rule", stratum, *MEASURES[5:])
     )
 
 

@@ -10,9 +10,10 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from repotrove.llm import decontaminate, quality_model, quality_rules, secret_scan, url_filter
-from repotrove.llm.measures import MEASURES, measure
+from repotrove.llm.measures import MEASURES, measure, measure_texts
 
 from .conftest import ODD, prose
 
@@ -57,6 +58,25 @@ def test_quality_rules_judge_every_row(spark, make_docs):
     assert quality_rules.judge_documents(docs.where("false"), labels).count() == 0
 
 
+def test_documents_without_a_stratum_are_one_of_their_own(spark):
+    texts = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "# "), None if i % 2 else "") for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = quality_rules.judge_documents(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert found.columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    assert found.where("kept").count() >= 0.98 * len(texts)
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    cutoffs = quality_rules.learn_cutoffs(measure_texts(docs), labels, key="doc_id", label="quality", stratum="lang")
+    strict = {r.stratum: r.cutoff for r in cutoffs.where("rule = 'symbol_share'").collect()}
+    assert strict[None] < strict[""]  # marks are usual only where the language is empty
+
+
+def test_the_training_sample_is_the_same_at_any_number_of_partitions(spark, make_docs):
+    docs = make_docs([(i, prose(i, 60) if i % 3 else prose(i, 60).upper()) for i in range(3000)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("quality"))
+    scores = [{r.doc_id: r.score for r in quality_model.score_documents(docs.repartition(n), labels, training_rows=200).collect()} for n in (1, 9)]
+    assert scores[0] == scores[1] and sum((s >= 0.3) == (i % 3 > 0) for i, s in scores[0].items()) > 2900
+
+
 def test_quality_model_scores_documents_it_has_not_seen(spark, make_docs):
     texts = ODD + [(i, prose(i, 60) if i % 3 else prose(i, 60).upper().replace(".", " $$")) for i in range(10, 700)]
     docs = make_docs(texts)

@@ -155,3 +155,12 @@ def test_chats_are_folded_and_read_back(spark):
         assert chat.read_back(chat.render(one).first().formatted) == ("odd [TEXT] role", text)
     digests = {r.conv_id: r for r in chat.conversation_digests(chat.render(messages)).collect()}
     assert digests[1].n_turns == 2 and digests[1].loss_chars == len("right</s>") and digests[2].n_turns == 1
+
+
+def test_chats_keep_events_without_a_number_and_ids_of_any_type(spark):
+    # made up for the test: a log that lost some of its sequence numbers
+    events = [("a-1", None, 1, "delta", "user", "so "), ("a-1", 1, 1, "delta", None, "it "), ("a-1", 2, 1, "delta", None, "goes"),
+              ("b", None, 1, "delta", "user", "lost draft"), ("b", 1, 1, "edit", None, "kept")]
+    log = spark.createDataFrame(events, "conv_id string, seq int, turn long, kind string, role string, text string")
+    assert {(r.conv_id, r.text) for r in chat.fold_events(log).collect()} == {("a-1", "so it goes"), ("b", "kept")}
+    assert {(r.conv_id, r.n_turns) for r in chat.format_conversations(log).collect()} == {("a-1", 1), ("b", 1)}
