@@ -36,11 +36,20 @@ BANDS, ROWS = 25, 5
 VALUES = BANDS * ROWS
 STEP = 25
 TOLERANCE = 1e-4
+# Texts whose shingles a task holds at a time.
+TEXTS = 1000
 # Texts of a bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 400
 COLUMNS = 8192
 
 
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in portions of ``TEXTS`` rows."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch[start : start + TEXTS]
+
+
 def shingles(texts: pd.Series) -> Iterator[np.ndarray]:
     """The distinct hashes of each text's runs of five words; a shorter text is one run."""
     known: defaultdict[str, int] = defaultdict()
@@ -236,7 +245,7 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     kind = docs.schema[key].dataType.simpleString()
 
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             nodes, bands = [], []
             for runs in shingles(batch.iloc[:, 1]):
                 nodes.append(fingerprint_of(runs))
@@ -281,7 +290,7 @@ def describe_texts(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> D
     """(node, kept, minhash, runs) for each text ``wanted``, found in ``docs`` by its ``text_id``."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = list(shingles(batch["_text"]))
             same = [fingerprint_of(s) == node for s, node in zip(sets, batch["node"])]
             yield batch[["node", "kept"]].assign(minhash=[minhash(s).tobytes() for s in sets], runs=[s.tobytes() for s in sets])[same]
@@ -293,7 +302,7 @@ def describe_texts(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> D
     if not without_key.isEmpty():
         # no key leads to these texts, so the rows without one are searched for their fingerprints
         def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in portions(batches):
                 yield batch.assign(node=[fingerprint_of(s) for s in shingles(batch["_text"])])
 
         named = docs.where(F.col(key).isNull()).select(F.col(text).alias("_text")).mapInPandas(name, "_text string, node binary")
