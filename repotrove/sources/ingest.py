@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotrove.operators.fetch import OUTCOMES
@@ -82,6 +82,10 @@ def ingest_hits(spark: SparkSession, hits_source: str, search_runs: DataFrame, t
     return spark.read.schema(HITS).parquet(target)
 
 
+def has_known_outcome() -> Column:
+    return F.coalesce(F.col("outcome").isin(OUTCOMES), F.lit(False))
+
+
 def append_attempts(spark: SparkSession, attempts: DataFrame, clean_log: str, quarantine: str) -> None:
     """Append attempts to the clean log, each attempt_id once across every load.
 
@@ -90,8 +94,7 @@ def append_attempts(spark: SparkSession, attempts: DataFrame, clean_log: str, qu
     stop, adds nothing.  A failed load commits no files.  Rows with a NULL or unknown
     outcome are appended to ``quarantine`` the same way.
     """
-    known = F.col("outcome").isin(OUTCOMES) & F.col("outcome").isNotNull()
-    for path, rows in ((clean_log, attempts.where(known)), (quarantine, attempts.where(~known | F.col("outcome").isNull()))):
+    for path, rows in ((clean_log, attempts.where(has_known_outcome())), (quarantine, attempts.where(~has_known_outcome()))):
         fresh = rows.select(*FETCH_ATTEMPTS.fieldNames()).dropDuplicates(["attempt_id"])
         if path_exists(spark, path):
             logged = spark.read.schema(FETCH_ATTEMPTS).parquet(path).select("attempt_id")

@@ -10,8 +10,8 @@ from repotrove.operators import fetch
 from repotrove.operators.search import usable_hits
 from repotrove.schemas import FETCH_ATTEMPTS, HITS, REPO_KEY
 from repotrove.sources.catalog import Catalog
-from repotrove.sources.ingest import append_attempts
-from repotrove.streaming.source import KeyedState, run_until_caught_up, stream_table
+from repotrove.sources.ingest import has_known_outcome
+from repotrove.streaming.source import ChangeLog, KeyedState, append_until_caught_up, run_until_caught_up, stream_table
 
 FIRST_ATTEMPTS = T.StructType(
     [
@@ -49,11 +49,14 @@ RUN_HIT_KEY = ["run_id", "owner_login", "name"]
 def ingest_attempts_stream(spark: SparkSession, source: str, clean_log: str, quarantine: str, checkpoint: str) -> DataFrame:
     """Append the attempt log to the clean log as it arrives, exactly once per attempt_id.
 
-    Each micro-batch is appended with an anti join against the log, so a replayed batch
-    or a replayed copy of an attempt adds nothing.
+    Spark's state store remembers the attempt_ids seen, so no batch reads the log, and a replayed
+    copy adds nothing.  Rows with a NULL or unknown outcome go to ``quarantine`` the same way.  Both
+    tables must be written by this stream alone.
     """
     stream = stream_table(spark, source, FETCH_ATTEMPTS)
-    run_until_caught_up(stream, lambda batch, _id: append_attempts(batch.sparkSession, batch, clean_log, quarantine), checkpoint)
+    known = has_known_outcome()
+    for target, rows, progress in ((clean_log, stream.where(known), "known"), (quarantine, stream.where(~known), "unknown")):
+        append_until_caught_up(rows.dropDuplicates(["attempt_id"]), target, f"{checkpoint}/{progress}")
     return spark.read.schema(FETCH_ATTEMPTS).parquet(clean_log)
 
 
@@ -93,14 +96,14 @@ def _latest(rows: DataFrame) -> DataFrame:
 def last_pulled_stream(spark: SparkSession, catalog: Catalog, source: str, state: str, checkpoint: str) -> DataFrame:
     """Keep the catalog's last pull times current while successful attempts stream in.
 
-    The state holds each key's latest successful attempt.  The repositories table is written
-    once, when the stream has caught up.
+    Spark's state store holds each key's latest successful attempt, and ``state`` collects the keys
+    that each micro-batch has changed.  The repositories table is written once, when the stream has
+    caught up.
     """
     catalog.require()
-    latest = KeyedState(state, LATEST_SUCCESS, _latest)
-    run_until_caught_up(
-        stream_table(spark, source, FETCH_ATTEMPTS), lambda batch, number: latest.fold(fetch.latest_success(batch), number), checkpoint)
-    return catalog.write("repositories", fetch.apply_stamps(catalog.read("repositories"), latest.read(spark)))
+    changes = ChangeLog(state, LATEST_SUCCESS)
+    run_until_caught_up(fetch.latest_success(stream_table(spark, source, FETCH_ATTEMPTS)), changes.add, checkpoint, "update")
+    return catalog.write("repositories", fetch.apply_stamps(catalog.read("repositories"), _latest(changes.read(spark))))
 
 
 def _last_hit(rows: DataFrame) -> DataFrame:
@@ -115,15 +118,13 @@ def stage_runs_stream(spark: SparkSession, source: str, search_runs: DataFrame,
     """Shape hits into staging rows per run as they stream in (search_runs is static).
 
     Per run and repository the highest-ranked hit within head is kept; hits of unknown
-    runs are ignored and hits without an owner or name are left out.
+    runs are ignored and hits without an owner or name are left out.  Spark's state store holds
+    these last hits, and ``state`` collects those that each micro-batch has changed.
     """
-    last = KeyedState(state, RUN_HITS, _last_hit)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        last.fold(_last_hit(usable_hits(batch, search_runs).select(*RUN_HITS.fieldNames())), number)
-
-    run_until_caught_up(stream_table(spark, source, HITS), handle, checkpoint)
-    return last.read(spark).select(
+    changes = ChangeLog(state, RUN_HITS)
+    last = _last_hit(usable_hits(stream_table(spark, source, HITS), search_runs).select(*RUN_HITS.fieldNames()))
+    run_until_caught_up(last, changes.add, checkpoint, "update")
+    return _last_hit(changes.read(spark)).select(
         "run_id",
         "project",
         F.col("owner_login").alias("repository_owner"),

@@ -71,14 +71,49 @@ class KeyedState:
         return spark.createDataFrame([], self.schema) if latest is None else spark.read.schema(self.schema).parquet(self._folder(latest))
 
 
-def run_until_caught_up(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+class ChangeLog:
+    """The rows that a stream's aggregation has changed, batch by batch.
+
+    Spark's state store holds the aggregation itself; a micro-batch writes only the keys it has changed,
+    to a folder of its own.  A batch that dies midway is run again and writes the same folder.
+    """
+
+    def __init__(self, path: str, schema: T.StructType) -> None:
+        self.path, self.schema = path, schema
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        changes.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/b{batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All changes; a key has a row for every batch that changed it."""
+        done = [f"{self.path}/{name}" for name in names_in(spark, self.path) if path_exists(spark, f"{self.path}/{name}/_SUCCESS")]
+        return spark.read.schema(self.schema).parquet(*done) if done else spark.createDataFrame([], self.schema)
+
+
+def append_until_caught_up(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Append everything the source holds now to the Parquet files at ``target``, then stop.
+
+    Spark's file sink lists the files of complete batches in the target, so each batch counts once.
+    """
+    (
+        stream.writeStream.format("parquet").option("path", target)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def run_until_caught_up(
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+) -> None:
     """Process everything the source holds now, then stop.
 
     Progress is kept at ``checkpoint``; a restart resumes after the last committed
     micro-batch and replays an uncommitted one, which every handler here absorbs.
     """
     query = (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

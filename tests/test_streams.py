@@ -105,6 +105,27 @@ def test_last_pulled_across_restart(spark, data_root, scratch, attempt_pieces):
     assert_same(result, tables, reference_sql("stamp_last_pulled"))
 
 
+def test_a_batch_writes_only_the_keys_that_it_touches(spark, data_root, scratch, attempt_pieces):
+    from repotrove.session import RECOMMENDED_CONF
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, RECOMMENDED_CONF[provider])
+    try:
+        folder, state, checkpoint = os.path.dirname(attempt_pieces[0][0]), os.path.join(scratch, "state"), os.path.join(scratch, "checkpoint")
+        catalog = Catalog(spark, os.path.join(scratch, "catalog"), base=Catalog(spark, os.path.join(data_root, "odd")))
+        _deliver(attempt_pieces)
+        streams.last_pulled_stream(spark, catalog, folder, state, checkpoint)
+        seen = set(os.listdir(state))
+        _resend(attempt_pieces[3])
+        streams.last_pulled_stream(spark, catalog, folder, state, checkpoint)
+    finally:
+        spark.conf.set(provider, before)
+    fresh = [spark.read.parquet(os.path.join(state, name)).count() for name in set(os.listdir(state)) - seen]
+    ok = attempt_pieces[3][1].to_pandas().query("outcome == 'ok'")
+    assert sum(fresh) == len(ok[["repository_owner", "repository_name"]].drop_duplicates()) > 0
+
+
 def test_stage_runs_across_restart(spark, data_root, scratch):
     tables = os.path.join(data_root, "odd")
     source = os.path.join(tables, "hits.parquet")
