@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repotrove.operators import fetch
+from repotrove.operators import fetch, manifest
 from repotrove.plans import downloads
 from repotrove.sources.catalog import Catalog
 from repotrove.sources.tables import read_table
@@ -114,3 +114,16 @@ def retry_exhausted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_exhausted_by_worker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch worker: repositories it left with spent retries, and its most common last error."""
     return fetch.exhausted_by_worker(_read(spark, tables_dir, "fetch_attempts"), max_retries=3)
+
+
+def plan_incremental_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checkouts whose repository has new commits since the last pull."""
+    catalog = Catalog(spark, tables_dir).require()
+    return fetch.outdated_checkouts(
+        catalog.read("projects"), catalog.read("repositories"), _read(spark, tables_dir, "path_listing"), _read(spark, tables_dir, "repo_metadata"))
+
+
+def source_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file of the downloaded repositories, with its repository and licence."""
+    return manifest.source_files(
+        _read(spark, tables_dir, "path_listing"), Catalog(spark, tables_dir).require().read("repositories"), _read(spark, tables_dir, "repo_metadata"))

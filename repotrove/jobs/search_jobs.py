@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repotrove.functions.presets import PRESETS
-from repotrove.operators import index
+from repotrove.operators import history, index, sample, saved_search, suggest
 from repotrove.operators.fetch import download_worklist
 from repotrove.plans import catalog as plans
 from repotrove.session import new_work_location
@@ -106,3 +106,26 @@ def index_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.renamed_repositories(
         read_table(spark, tables_dir, "repo_metadata"), Catalog(spark, tables_dir).require().read("repositories")
     )
+
+
+def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each repository entered and left each project, from all recorded searches."""
+    return history.membership_history(read_table(spark, tables_dir, "search_runs"), read_table(spark, tables_dir, "hits"))
+
+
+def draw_study_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A random sample of 400 repositories with the index's mix of languages."""
+    return sample.study_sample(read_table(spark, tables_dir, "repo_metadata"), size=400, seed=7)
+
+
+def run_saved_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every recorded search text again on the current index; runs that cannot be read go to a report."""
+    runs = read_table(spark, tables_dir, "search_runs")
+    saved_search.unreadable_searches(runs).write.parquet(f"{new_work_location(spark, 'saved-searches')}/unreadable.parquet")
+    return saved_search.run_saved_searches(runs, read_table(spark, tables_dir, "repo_metadata"))
+
+
+def suggest_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each project, the 100 repositories it lacks that resemble its members most."""
+    projects = Catalog(spark, tables_dir).require().read("projects")
+    return suggest.suggest_members(projects, read_table(spark, tables_dir, "repo_metadata"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotrove.functions.columns import ntz_literal
+from repotrove.operators.index import latest_of_key
 from repotrove.schemas import REPO_KEY
 
 # Outcomes a fetch attempt can have.  git_error is the only one worth retrying.
@@ -292,3 +293,20 @@ def exhausted_by_worker(fetch_attempts: DataFrame, max_retries: int = 3) -> Data
         F.min_by(F.col("message"), ranking).alias("top_message"),
         F.max(F.when(F.col("message").isNotNull(), F.col("n"))).cast("bigint").alias("top_message_count"),
     )
+
+
+def outdated_checkouts(projects: DataFrame, repositories: DataFrame, path_listing: DataFrame, repo_metadata: DataFrame) -> DataFrame:
+    """Checkouts of members whose repository may have commits that the last pull did not fetch.
+
+    Listed are those never pulled, pulled before the index last saw a push, or unknown to the index.  A
+    repository is followed by its repo_id, so a push under a new name counts for a checkout under the old one.
+    """
+    members = repositories.join(projects.select(*REPO_KEY).distinct(), REPO_KEY, "left_semi")
+    checkouts = path_listing.where(F.col("path").endswith("/.git")).select(F.expr("left(path, length(path) - 5)").alias("repository_path")).distinct()
+    pushes = repo_metadata.groupBy("repo_id").agg(F.max_by("pushed_at", "crawled_at").alias("pushed_at"))
+    return (
+        members.join(checkouts, "repository_path", "left_semi")
+        .join(latest_of_key(repo_metadata, F.col("repo_id")), REPO_KEY, "left").join(pushes, "repo_id", "left")
+        .where("last_pulled is null or pushed_at is null or last_pulled < pushed_at")
+        .select(*REPO_KEY, "repository_path", "clone_url", "last_pulled", "pushed_at")
+    )

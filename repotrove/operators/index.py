@@ -3,7 +3,7 @@ latest observation of each repository."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repotrove.functions.presets import PRESETS, SEARCH_ORDER, Preset, preset_condition, sort_columns
@@ -85,6 +85,15 @@ def current_index(repo_metadata: DataFrame) -> DataFrame:
     )
 
 
+def latest_of_key(repo_metadata: DataFrame, *values: Column) -> DataFrame:
+    """(key, values) from the latest observation under each (owner, name); a tie goes to the larger repo_id."""
+    return (
+        repo_metadata.groupBy(F.col("owner_login").alias("repository_owner"), F.col("name").alias("repository_name"))
+        .agg(F.max_by(F.struct(*values), F.struct("crawled_at", "repo_id")).alias("_last"))
+        .select("repository_owner", "repository_name", "_last.*")
+    )
+
+
 def renamed_repositories(repo_metadata: DataFrame, repositories: DataFrame) -> DataFrame:
     """Repositories (by repo_id) the index saw under two or more (owner, name) keys.
 
