@@ -5,10 +5,11 @@ they differ in one at most, so they agree in it once that bit is deleted.  Every
 indexed once for each of its bits, without that bit: 64 variants of a fingerprint.
 
 1. Equal fingerprints collapse into one.
-2. The variants are sorted, and each is compared with a few neighbours of the same bucket.  This links
-   most of a large group of near copies in time proportional to its size.
-3. An equality join of the variants compares what is left: fingerprints of one bucket whose groups are
-   still apart.  The largest group of a bucket is dealt out in blocks and only met by the others.
+2. Equal variants are brought together in sorted buckets, and each is compared with the next ones of its
+   bucket.  That settles all but very large buckets, and links most of a large group of near copies in
+   time proportional to its size.
+3. In very large buckets an equality join compares what is left: fingerprints whose groups are still
+   apart.  The largest group of a bucket is dealt out in blocks and only met by the others.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ SEED = 42
 DISTANCE = 4
 # (first bit, number of bits) of each segment
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
-# Places down the sorted variants at which neighbours are compared before the join.
-STEPS = (1, 2, 3, 5, 8, 13, 21, 34)
+# Fingerprints of its bucket that each is compared with before the join.
+NEXT = 256
 # Fingerprints of a bucket's largest group that one task of the join holds.
 BLOCK = 20_000
 # Shingles whose bits are added up at a time.
@@ -84,16 +85,29 @@ def distance(a: str, b: str) -> Column:
 
 
 def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (node, root) between fingerprints that stand close to each other in a sorted bucket."""
+    """Links (node, root) between each fingerprint and the next ``NEXT`` of its sorted bucket.
+
+    A bucket that has more is reported as a row without ``root``.
+    """
+    prints, bucket = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        prints, bucket = (batch.column(c).to_numpy() for c in ("print", "bucket"))
-        found = []
-        for step in STEPS:
-            near = np.bitwise_count((prints[step:] ^ prints[:-step]).view(np.uint64)) <= DISTANCE
-            at = np.flatnonzero(near & (bucket[step:] == bucket[:-step]))
-            found.append(np.stack([prints[at], prints[at + step]]))
-        links = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["node", "root"])
+        # the last rows of one batch are compared with the first ones of the next
+        old = min(len(prints), NEXT + 1)
+        prints = np.concatenate([prints[len(prints) - old :], batch.column("print").to_numpy()])
+        bucket = np.concatenate([bucket[len(bucket) - old :], batch.column("bucket").to_numpy()])
+        found, at = [], np.arange(len(prints))
+        for step in range(1, NEXT + 2):
+            at = at[: np.searchsorted(at, len(prints) - step)]
+            at = at[bucket[at] == bucket[at + step]]
+            if step > NEXT or not len(at):
+                break
+            fresh = at[at + step >= old]
+            near = fresh[np.bitwise_count((prints[fresh] ^ prints[fresh + step]).view(np.uint64)) <= DISTANCE]
+            found.append(np.stack([prints[near], prints[near + step]]))
+        links = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
+        large = np.unique(bucket[at])
+        roots = pa.concat_arrays([pa.array(links[1]), pa.nulls(len(large), pa.int64())])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([links[0], large])), roots], ["node", "root"])
 
 
 def relabel(prints: DataFrame, links: DataFrame) -> DataFrame:
@@ -105,14 +119,18 @@ def relabel(prints: DataFrame, links: DataFrame) -> DataFrame:
 def group_prints(prints: DataFrame) -> DataFrame:
     """(print, label) for each distinct fingerprint: those that hang together by links share a label."""
     alone = materialise(prints.select("print").distinct(), "prints")
-    # a range of sorted variants, so that a bucket of any size is spread over tasks
-    in_order = variants(alone).repartitionByRange("bucket", "print").sortWithinPartitions("bucket", "print")
-    links = materialise(in_order.mapInArrow(link_neighbours, "node long, root long").distinct(), "neighbours")
-    grouped = materialise(relabel(alone.withColumn("label", F.col("print")), links), "groups")
-
-    # what neighbours missed: buckets that hold more than one group
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # each print is in 64 buckets, so even one that holds all prints is a small part of the rows
+    in_order = variants(alone).repartition(partitions, "bucket").sortWithinPartitions("bucket", "print")
+    found = materialise(in_order.mapInArrow(link_neighbours, "node long, root long").distinct(), "neighbours")
+    grouped = materialise(relabel(alone.withColumn("label", F.col("print")), found.where("root is not null")), "groups")
+    large = found.where("root is null").select(F.col("node").alias("bucket"))
+    if large.isEmpty():
+        return grouped
+
+    # what neighbours missed: large buckets that hold more than one group
     sizes = grouped.groupBy("label").agg(F.count("*").alias("_size"))
-    members = variants(grouped.join(sizes, "label"))
+    members = variants(grouped.join(sizes, "label")).join(large, "bucket", "left_semi")
     mixed = (
         members.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high"), F.count("*").alias("_rows"),
                                       F.max_by("label", "_size").alias("_main"))

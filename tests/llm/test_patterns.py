@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -46,12 +47,26 @@ def test_fingerprint_groups_equal_all_pairs(make_docs, monkeypatch):
     prints = {i: plain_fingerprint(t) for i, t in enumerate(texts)}
     want = {(i, f"{prints[i]:016x}", c) for i, c in components(prints).items()}
     assert {tuple(r) for r in simhash.link_fingerprints(make_docs(enumerate(texts))).collect()} == want
-    # no neighbour is compared, and buckets are dealt out in many blocks: the join must find all
-    monkeypatch.setattr(simhash, "STEPS", (10_000,))
+    # only one neighbour is compared, and buckets are dealt out in many blocks: the join must find the rest
+    monkeypatch.setattr(simhash, "NEXT", 1)
     monkeypatch.setattr(simhash, "BLOCK", 2)
     assert {tuple(r) for r in simhash.link_fingerprints(make_docs(enumerate(texts))).collect()} == want
 
 
+@pytest.mark.parametrize("size", [1, 3, 1000])
+def test_neighbours_are_compared_across_batches(monkeypatch, size):
+    monkeypatch.setattr(simhash, "NEXT", 3)
+    rng = random.Random(size)
+    rows = sorted((rng.randrange(60), rng.getrandbits(7)) for _ in range(200))
+    rows = sorted(set(rows))
+    batches = [pa.record_batch({"bucket": pa.array([b for b, _ in part], pa.int64()), "print": pa.array([p for _, p in part], pa.int64())})
+               for part in (rows[i : i + size] for i in range(0, len(rows), size))]
+    found = {tuple(r.values()) for batch in simhash.link_neighbours(iter(batches)) for r in batch.to_pylist()}
+    near = {(p, rows[j][1]) for i, (b, p) in enumerate(rows) for j in range(i + 1, min(i + 4, len(rows))) if rows[j][0] == b and (p ^ rows[j][1]).bit_count() <= 4}
+    large = {(b, None) for i, (b, _) in enumerate(rows[:-4]) if rows[i + 4][0] == b}
+    assert found == near | large and near and large
+
+
 @pytest.mark.parametrize("flips", range(5))
 def test_every_pattern_of_differing_bits_meets_in_a_bucket(spark, flips):
     rng = random.Random(flips)
