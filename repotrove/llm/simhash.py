@@ -84,10 +84,26 @@ def distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def first_of_group(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link for each print that ``links`` (two rows) join to a lower one: to the lowest it hangs together with."""
+    prints, at = np.unique(links, return_inverse=True)
+    a, b = at.reshape(links.shape)
+    root = np.arange(len(prints))
+    while (root[a] != root[b]).any():
+        best = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, best)
+        np.minimum.at(root, b, best)
+        root = root[root]
+    joined = root != np.arange(len(prints))
+    return prints[joined], prints[root[joined]]
+
+
 def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (node, root) between each fingerprint and the next ``NEXT`` of its sorted bucket.
+    """Compare each fingerprint with the next ``NEXT`` of its sorted bucket.
 
-    A bucket that has more is reported as a row without ``root``.
+    Returns (node, root): for each one linked, the lowest that it hangs together with here, so that a
+    group of near copies gives one row a member, not one a pair.  A bucket that has more than ``NEXT``
+    others is reported as a row without ``root``.
     """
     prints, bucket = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
@@ -104,10 +120,10 @@ def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             fresh = at[at + step >= old]
             near = fresh[np.bitwise_count((prints[fresh] ^ prints[fresh + step]).view(np.uint64)) <= DISTANCE]
             found.append(np.stack([prints[near], prints[near + step]]))
-        links = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
+        nodes, lowest = first_of_group(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1))
         large = np.unique(bucket[at])
-        roots = pa.concat_arrays([pa.array(links[1]), pa.nulls(len(large), pa.int64())])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([links[0], large])), roots], ["node", "root"])
+        roots = pa.concat_arrays([pa.array(lowest), pa.nulls(len(large), pa.int64())])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([nodes, large])), roots], ["node", "root"])
 
 
 def relabel(prints: DataFrame, links: DataFrame) -> DataFrame:

@@ -61,10 +61,19 @@ def test_neighbours_are_compared_across_batches(monkeypatch, size):
     rows = sorted(set(rows))
     batches = [pa.record_batch({"bucket": pa.array([b for b, _ in part], pa.int64()), "print": pa.array([p for _, p in part], pa.int64())})
                for part in (rows[i : i + size] for i in range(0, len(rows), size))]
-    found = {tuple(r.values()) for batch in simhash.link_neighbours(iter(batches)) for r in batch.to_pylist()}
+    found = [tuple(r.values()) for batch in simhash.link_neighbours(iter(batches)) for r in batch.to_pylist()]
     near = {(p, rows[j][1]) for i, (b, p) in enumerate(rows) for j in range(i + 1, min(i + 4, len(rows))) if rows[j][0] == b and (p ^ rows[j][1]).bit_count() <= 4}
     large = {(b, None) for i, (b, _) in enumerate(rows[:-4]) if rows[i + 4][0] == b}
-    assert found == near | large and near and large
+    assert {r for r in found if r[1] is None} == large and near and large
+
+    def groups(links):
+        lowest = {p: p for _, p in rows}
+        for _ in lowest:
+            for a, b in links:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+        return lowest
+
+    assert groups(near) == groups({r for r in found if r[1] is not None})
 
 
 @pytest.mark.parametrize("flips", range(5))
