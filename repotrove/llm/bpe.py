@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotrove.llm.work import materialise_by
+from repotrove.llm.work import materialise_by, returns_memory
 
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -87,6 +87,7 @@ def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[key].dataType.simpleString()
 
+    @returns_memory
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -99,6 +100,7 @@ def encode_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     indexed = materialise_by(docs.select(F.col(key).cast("string"), text).mapInPandas(
         index, "chunk long, slice int, keys array<string>, lengths binary, data binary, slices binary"), "words", "chunk")
 
+    @returns_memory
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, known = encoder(shared.value), {}
         for batch in batches:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotrove.llm.work import materialise
+from repotrove.llm.work import materialise, returns_memory
 
 K1, B = 1.2, 0.75
 BLOCK = 8
@@ -29,7 +29,7 @@ INDEX_CHARS = 16_000_000
 # Passages that are scored together.
 CANDIDATES = 10_000
 # Bytes of text that a task searches at a time.
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 2_000_000
 # Letters of scripts that put no spaces between words; each counts as a word.
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
@@ -41,9 +41,9 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.utf8_trim(plain, " "), " ")
 
 
-def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in pieces of about PIECE_BYTES of text in their second column."""
-    piece = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // PIECE_BYTES
+def pieces(batch: pa.RecordBatch, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in pieces of about ``size`` bytes of text in their second column."""
+    piece = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // size
     starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
     for start, stop in zip(starts, starts[1:]):
         yield batch.slice(start, stop - start)
@@ -204,10 +204,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text:
         column = lambda name: pa.concat_arrays(table[name].chunks) if table.num_rows else pa.array([], table[name].type)
         shared = spark.sparkContext.broadcast((column("_item"), *build_indexes(column("_0"), column("_1") if answer else None, threshold)))
 
+        @returns_memory
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names, vocabulary, indexes = shared.value
             vocabulary = pa.array(vocabulary, pa.string())
-            for batch in (piece for batch in batches for piece in pieces(batch)):
+            for batch in (piece for batch in batches for piece in pieces(batch, PIECE_BYTES)):
                 words = split_words(batch.column(1))
                 ids = pc.fill_null(pc.index_in(words.flatten(), vocabulary), -1).to_numpy()
                 offsets = words.offsets.to_numpy() - words.offsets[0].as_py()

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from repotrove.llm.work import returns_memory
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = b"#*$%&|<>"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -66,6 +68,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     keep = [field for field in docs.schema if field.name != text]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"{m} long" for m in MEASURES])
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([measure(t) for t in batch.column(text).to_pylist()], np.int64).reshape(-1, len(MEASURES))

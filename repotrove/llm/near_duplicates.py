@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotrove.llm.bloom import mark_possible
-from repotrove.llm.work import materialise
+from repotrove.llm.work import materialise, returns_memory
 
 RUN = 5
 THRESHOLD = 0.8
@@ -244,6 +244,7 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     """
     kind = docs.schema[key].dataType.simpleString()
 
+    @returns_memory
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             nodes, bands = [], []
@@ -289,6 +290,7 @@ def compare(dealt: DataFrame, described: DataFrame) -> DataFrame:
 def describe_texts(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
     """(node, kept, minhash, runs) for each text ``wanted``, found in ``docs`` by its ``text_id``."""
 
+    @returns_memory
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             sets = list(shingles(batch["_text"]))

@@ -1,9 +1,13 @@
-"""Intermediate tables of one run, in the folder that the whole cluster shares."""
+"""Intermediate tables of one run, in the folder that the whole cluster shares, and the memory of its tasks."""
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from repotrove.session import new_work_location
@@ -28,3 +32,18 @@ def materialise_by(df: DataFrame, label: str, column: str) -> DataFrame:
     written = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay, as the table has a path of its own
     return written
+
+
+def returns_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, a function over a task's batches, that gives freed memory back when the task ends.
+
+    Spark keeps Python workers for later stages, where what they hold on to would be missing.
+    """
+    @wraps(run)
+    def task(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries keep it at all
+            trim(0)
+
+    return task
