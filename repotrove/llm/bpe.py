@@ -28,7 +28,7 @@ from repotrove.llm.work import materialise_by, returns_memory
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS = "byte_bpe_multi_50k.tiktoken"
 # Distinct words that one task remembers before it starts afresh; a forgotten word is encoded again.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 # Text of the documents that are put together in one go.
 CHUNK_CHARS = 8_000_000
 DOCUMENTS = -1

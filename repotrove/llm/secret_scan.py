@@ -10,12 +10,15 @@ from __future__ import annotations
 import re
 import zlib
 from functools import lru_cache
+from typing import Iterator
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repotrove.llm.work import returns_memory
+
 # Kinds in the order in which spans with the same start are listed; the first three have no checksum.
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "github", "npm")
@@ -98,8 +101,9 @@ def redact(text: str) -> str:
 def secret_spans(text: str) -> Column:
     """Column ``text``'s secrets as ``kind:start:end,...``; empty if there are none or the text is null."""
     @F.pandas_udf("string")
-    def spans(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: ",".join(f"{kind}:{start}:{end}" for start, end, kind in find_spans(t)))
+    def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        listed = lambda t: ",".join(f"{kind}:{start}:{end}" for start, end, kind in find_spans(t))
+        yield from returns_memory(lambda found: (texts.map(listed) for texts in found))(batches)
 
     return spans(text)
 
@@ -122,7 +126,7 @@ def scan_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
 def redact_documents(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` blanked out; all rows and other columns stay, nulls too."""
     @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(redact, na_action="ignore")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from returns_memory(lambda found: (texts.map(redact, na_action="ignore") for texts in found))(batches)
 
     return docs.withColumn(text, clean(text))

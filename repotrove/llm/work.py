@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 from functools import wraps
@@ -42,6 +43,7 @@ def returns_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator],
     @wraps(run)
     def task(batches: Iterator) -> Iterator:
         yield from run(batches)
+        gc.collect()
         pa.default_memory_pool().release_unused()
         if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries keep it at all
             trim(0)
