@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 import tiktoken
@@ -134,6 +136,21 @@ def test_pages_without_an_article_keep_what_few_pages_share(spark):
     assert {r.url: r.text for r in main_text.extract_text(table).collect()} == dict(pages)
 
 
+def test_shared_runs_equal_a_count_over_all_pages(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "CHUNK_WORDS", 150)  # so that a host spans many chunks
+    foot, some = prose(30, 20), prose(31, 15)
+    texts = [("a.b", f"{prose(40 + i, 30 + i)} {foot} {some if i % 5 < 3 else ''} {prose(60 + i, 9)}") for i in range(15)]
+    texts += [("c.d", foot), ("e.f", "one two three " * 9), ("e.f", f"{prose(80, 9)} " + "one two three " * 4), ("g.h", prose(81, 8)), ("g.h", prose(82, 8))]
+    table = spark.createDataFrame([(host, [text], len(text.split())) for host, text in texts], "_host string, _blocks array<string>, _words long")
+    expected = set()
+    for host in {host for host, _ in texts}:
+        pages = [words for h, text in texts if h == host for words in [text.split()]]
+        held = Counter(run for words in pages for run in {" ".join(words[i : i + 8]) for i in range(len(words) - 7)})
+        expected |= {(host, run) for run, n in held.items() if 2 * (n - 1) > len(pages) - 1}
+    assert {host for host, _ in expected} == {"a.b", "e.f"}
+    assert sorted(map(tuple, main_text.shared_runs(table).collect())) == sorted(expected)
+
+
 def test_chats_are_folded_and_read_back(spark):
     # made up for the test: a chat whose texts imitate the template
     events = [
