@@ -13,6 +13,8 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from repotrove.jobs import audit_jobs, catalog_jobs, download_jobs, ingest_jobs, search_jobs, stream_jobs
 from repotrove.operators import fetch, search
@@ -148,15 +150,39 @@ JOBS = sorted(
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "InPandas"]
 
 
-@pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
-def test_plan_has_no_python_function_or_cartesian_product(spark, data_root, name, job):
-    df = job(spark, os.path.join(data_root, "odd"))
+def plan_of(df):
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
         df.explain(mode="extended")
-    plan = text.getvalue()
-    assert "Physical Plan" in plan
-    assert not [word for word in FORBIDDEN if word in plan], plan
+    assert "Physical Plan" in text.getvalue()
+    return text.getvalue()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables written during a test: a job's result is often only a scan of what it wrote."""
+    plans_seen, write = [], DataFrameWriter.parquet
+
+    def parquet(writer, *args, **options):
+        plans_seen.append(plan_of(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return plans_seen
+
+
+@pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
+def test_plans_have_no_python_function_or_cartesian_product(spark, data_root, written_plans, name, job):
+    result = plan_of(job(spark, os.path.join(data_root, "odd")))
+    for plan in [*written_plans, result]:
+        assert not [word for word in FORBIDDEN if word in plan], plan
+
+
+def test_a_cartesian_product_in_a_written_table_is_seen(catalog, written_plans):
+    plans.init_catalog(catalog)
+    projects = catalog.read("projects")
+    catalog.write("projects", projects.hint("shuffle_replicate_nl").crossJoin(projects.select(F.lit(1))).select(projects.columns))
+    assert [plan for plan in written_plans if "CartesianProduct" in plan]
 
 
 class Stopped(Exception):
