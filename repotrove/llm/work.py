@@ -11,18 +11,7 @@ from functools import wraps
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from repotrove.session import new_work_location
-
-
-def materialise(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and return the written table.
-
-    Later steps then read the rows instead of computing them again, and a lost executor
-    costs only the files it was reading.
-    """
-    path = new_work_location(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from repotrove.session import materialise, new_work_location
 
 
 def materialise_by(df: DataFrame, label: str, column: str) -> DataFrame:
