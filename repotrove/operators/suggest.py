@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotrove.operators.index import current_index
+from repotrove.session import materialise
 
 MEMBER = ["project", "owner_login", "name"]
 # What an unusual language still counts, and what topics count at most: less than the difference
@@ -22,9 +23,10 @@ def suggest_members(projects: DataFrame, repo_metadata: DataFrame, top: int = 10
     than ``top``, the most-starred others follow.  Members and archived repositories are never suggested,
     and a project without a member in the index gets no suggestions.
     """
-    index = current_index(repo_metadata).select(
+    read = ["repo_id", "owner_login", "name", "stars", "archived", "language", "topics", "crawled_at"]
+    index = materialise(current_index(repo_metadata.select(read)).select(
         "repo_id", "owner_login", "name", "stars", "archived", F.coalesce(F.lower("language"), F.lit("")).alias("language"),
-        F.array_distinct(F.transform(F.coalesce("topics", F.array().cast("array<string>")), lambda t: F.lower(t))).alias("topics"))
+        F.array_distinct(F.transform(F.coalesce("topics", F.array().cast("array<string>")), lambda t: F.lower(t))).alias("topics")), "index")
     held = projects.select("project", F.col("repository_owner").alias("owner_login"), F.col("repository_name").alias("name")).distinct()
     members = held.join(index, ["owner_login", "name"])
     sizes = members.groupBy("project").agg(F.count("*").alias("_members"))
@@ -37,15 +39,24 @@ def suggest_members(projects: DataFrame, repo_metadata: DataFrame, top: int = 10
         .withColumn("_more", F.col("_n") / F.col("_members") - F.col("_all") / index.agg(F.count("*")).scalar())
         .where("_more > 0").select("project", "topic", F.ln(1 - 0.99 * F.col("_more")).alias("_miss"))
     )
+    language_trait = lambda value: F.concat(F.lit("language:"), value)
+    topic_trait = lambda value: F.concat(F.lit("topic:"), value)
+    traits = languages.select("project", language_trait(F.col("language")).alias("trait"), "fit", F.lit(0.0).alias("_miss")).unionByName(
+        topics.select("project", topic_trait(F.col("topic")).alias("trait"), F.lit(None).cast("double").alias("fit"), "_miss"))
     free = index.where("not archived")
-    by_language = free.join(languages, "language").select("project", "repo_id", "fit", F.lit(0.0).alias("_miss"))
-    by_topic = free.select("repo_id", F.explode("topics").alias("topic")).join(topics, "topic").select("project", "repo_id", F.lit(None).cast("double").alias("fit"), "_miss")
-    alike = by_language.unionByName(by_topic).groupBy("project", "repo_id").agg(
-        (F.coalesce(F.max("fit"), F.ln(F.lit(RARE))) + TOPICS * (1 - F.exp(F.sum("_miss")))).alias("fit"))
+    holders = held.groupBy("owner_login", "name").agg(F.collect_set("project").alias("_holders"))
+    # all pairs of a repository are made and rated where it is, so only each task's best of a project are moved
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = free.join(holders, ["owner_login", "name"], "left").select("repo_id", "stars", "_holders", "language", "topics").repartition(parts, "repo_id")
+    own = own.select("repo_id", "stars", "_holders", F.explode(F.concat(F.array(language_trait(F.col("language"))), F.transform("topics", topic_trait))).alias("trait"))
+    pairs = own.join(F.broadcast(traits), "trait").where(~F.coalesce(F.array_contains("_holders", F.col("project")), F.lit(False)))
+    alike = pairs.groupBy("repo_id", "project").agg(
+        F.max("stars").alias("stars"), (F.coalesce(F.max("fit"), F.ln(F.lit(RARE))) + TOPICS * (1 - F.exp(F.sum("_miss")))).alias("fit"))
     named = free.select("repo_id", "owner_login", "name", "stars")
     best = Window.partitionBy("project").orderBy(F.desc_nulls_last("fit"), F.desc("stars"), "repo_id")
     ranked = lambda rows: rows.join(held, MEMBER, "left_anti").withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
-    suggested = ranked(alike.join(named, "repo_id"))
+    chosen = alike.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top).drop("position", "stars")
+    suggested = materialise(chosen.join(named, "repo_id"), "suggested")
     # so many of the most-starred repositories are sure to hold enough that are neither members nor suggested
     found = suggested.groupBy("project").agg(F.count("*").alias("_found"))
     short = sizes.join(held.groupBy("project").agg(F.count("*").alias("_held")), "project").join(found, "project", "left").where(F.coalesce("_found", F.lit(0)) < top)

@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+from repotrove.operators import saved_search, suggest
 from repotrove.operators.history import membership_history
 from repotrove.operators.manifest import source_files
 from repotrove.operators.sample import study_sample
@@ -17,6 +18,7 @@ from repotrove.operators.suggest import suggest_members
 from repotrove.plans.catalog import init_catalog
 from repotrove.plans.imports import import_catalogs
 from repotrove.schemas import HITS, PATH_LISTING, REPO_METADATA, REPOSITORIES, SEARCH_RUNS
+from repotrove.session import materialise
 from repotrove.sources.catalog import Catalog
 
 DAY = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
@@ -116,6 +118,36 @@ def test_suggestions_resemble_the_members(spark, index):
     assert suggest_members(table, index.where("repo_id < 30")).where("project = 'python'").count() < 30
 
 
+def moved_rows(found):
+    """How many rows the shuffles of a result wrote while it was computed."""
+    found.collect()
+    plan, rows = [found._jdf.queryExecution().executedPlan()], 0
+    while plan:
+        node = plan.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plan.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plan.append(node.plan())
+        if name == "ShuffleExchangeExec":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        plan += [children.apply(i) for i in range(children.size())]
+    return rows
+
+
+def test_searches_and_suggestions_move_only_what_they_may_return(spark, index, monkeypatch):
+    moved = []
+    for module in (saved_search, suggest):  # what is written on the way counts as well
+        monkeypatch.setattr(module, "materialise", lambda df, label: moved.append(moved_rows(df)) or materialise(df, label))
+    runs = rows(spark, SEARCH_RUNS, *[{"run_id": i, "project": "p", "query_string": "sort:stars", "started_at": DAY(0), "head": 5} for i in range(40)])
+    assert moved_rows(run_saved_searches(runs, index)) < 40 * 20  # of 40,000 matches
+    moved.clear()
+    members = [(f"p{i}", r.owner_login, r.name) for i in range(40) for r in index.where("language = 'Python'").limit(10).collect()]
+    table = spark.createDataFrame(members, "project string, repository_owner string, repository_name string")
+    assert moved_rows(suggest_members(table, index, top=5)) + sum(moved) < 10_000  # of about 20,000 pairs of a project and a repository
+
+
 def test_repositories_enter_leave_and_come_back(spark):
     runs = rows(spark, SEARCH_RUNS, *[{"run_id": 10 - i, "project": "p", "started_at": DAY(i), "head": 0 if i == 3 else 2} for i in range(5)],
                 {"run_id": 20, "project": "q", "started_at": DAY(2), "head": 5})
