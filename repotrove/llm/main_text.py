@@ -275,7 +275,7 @@ def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> Data
     distinct = parsed.where(F.col("_words") >= RUN).dropDuplicates(["_host", "_same"]).withColumn("_page", F.xxhash64("_host", "_same"))
     # each word carries its host, so that only pages of one host are near copies
     words = F.replace(F.array_join("_blocks", " "), F.lit(" "), F.concat(F.lit("@"), F.xxhash64("_host").cast("string"), F.lit(" ")))
-    groups = find_near_duplicates(distinct.select("_page", words.alias("_text")), key="_page", text="_text")
+    groups = find_near_duplicates(distinct.select("_page", words.alias("_text")), key="_page", text="_text", count=False)
     # one page stands for its near copies
     chosen = distinct.join(groups.where("_page = class_id").select("_page"), "_page", "left_semi")
     shared = materialise(shared_runs(chosen.select("_host", "_blocks", "_words")), "shared-runs")

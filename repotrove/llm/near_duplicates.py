@@ -6,6 +6,9 @@
    the values seen make it improbable that its similarity reaches the threshold; the pairs that remain
    are verified on the shingles themselves.
 4. Linked texts form groups.
+5. Texts of different groups that still reach the threshold are found exactly: with the shingles of all texts
+   in one order, two such texts share one of the first fifth of theirs.
+6. All pairs of a group are compared to count each text's links.
 
 A large bucket is dealt out in blocks.  A text goes to one block only, and meets the texts there and one
 representative of the bucket, which every block holds.  That links a large group of near copies in time
@@ -41,6 +44,9 @@ TEXTS = 1000
 # Texts of a bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 400
 COLUMNS = 8192
+# Texts from which frequent shingles are learnt, and how many of these are kept.  They only set an order, so
+# they change how many pairs are compared and never which are found.
+SAMPLE, FREQUENT = 4000, 50_000
 
 
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,6 +136,85 @@ def shared_runs(sets: list[np.ndarray], first: int) -> np.ndarray:
     return total
 
 
+def frequent_runs(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of a sample of the texts hold, and the place of each by frequency."""
+    def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in portions(batches):
+            yield pd.DataFrame({"run": np.concatenate([np.zeros(0, np.uint64), *shingles(batch[text])]).view(np.int64)})
+
+    sample = docs.select(text).sample(min(1.0, SAMPLE / max(1, docs.count())), seed=5)
+    counted = sample.mapInPandas(list_runs, "run long").groupBy("run").count().where("count > 2")
+    runs = counted.orderBy(F.desc("count"), "run").limit(FREQUENT).toPandas()["run"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(runs)
+    return runs[order], len(runs) - order
+
+
+def first_runs(runs: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """So many of the sorted shingles, frequent ones last, that any similar text has one of them among its own."""
+    n = len(runs) - int(np.ceil(THRESHOLD * len(runs) - 1e-6)) + 1 if len(runs) else 0
+    at = np.searchsorted(frequent, runs)
+    known = np.append(frequent, np.uint64(0))[at] == runs
+    known &= at < len(frequent)
+    late = at[known]
+    return np.concatenate([runs[~known], frequent[late[np.argsort(place[late])]]])[:n]
+
+
+def missed_pairs(prints: DataFrame, labels: DataFrame) -> DataFrame:
+    """(a, b): all pairs of texts with different labels that may reach the threshold."""
+    first = prints.select("node", "n_runs", F.posexplode("first").alias("place", "run"))
+    number = F.xxhash64("node")
+    # most shingles are in one text only, so these go before anything else is moved
+    shared = first.groupBy("run").agg(F.min(number).alias("_low"), F.max(number).alias("_high")).where("_low < _high").select("run")
+    shared = materialise(shared, "shared-runs")
+    held = mark_possible(first, "run", shared, "run").where("_possible").select("node", "n_runs", "place", "run").distinct()
+    held = materialise(held.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "held-runs")
+    held = held.join(held.groupBy("run").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("run"), "run")
+    a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_runs", "place")]) for side in "ab")
+    # at the first shingle that both hold, what follows it must be enough for all that they share
+    enough = F.least(F.expr("n_runs_a - place_a"), F.expr("n_runs_b - place_b")) >= THRESHOLD / (1 + THRESHOLD) * F.expr("n_runs_a + n_runs_b") - 1e-6
+    return a.join(b, "run").where("node_a < node_b and label_a != label_b").where(enough).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def verify_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The links (node, root, near), in both directions, among ``pairs`` (a, b)."""
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in portions(batches):
+            yield pd.DataFrame({"node": batch["node"], "runs": [np.frombuffer(r, np.int64) for r in batch["runs"]]})
+
+    sets = materialise(described.select("node", "runs").mapInPandas(unpack, "node binary, runs array<long>"), "runs")
+    a, b = (sets.select(F.col("node").alias(side), F.col("runs").alias(f"runs_{side}")) for side in "ab")
+    common = F.size(F.array_intersect("runs_a", "runs_b"))
+    linked = pairs.join(a, "a").join(b, "b").where(common >= THRESHOLD * (F.size("runs_a") + F.size("runs_b") - common) - 1e-6)
+    return linked.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("a").alias("root"), F.col("b").alias("near")),
+                                           F.struct(F.col("b").alias("node"), F.col("a").alias("root"), F.col("a").alias("near")))).alias("_link")).select("_link.*")
+
+
+def count_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """(node, n_links): how many texts of the other block, or of the same, each text of two blocks is similar to."""
+    low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
+    rows = rows.sort_values("own")
+    sets = [np.frombuffer(s, np.uint64) for s in rows["runs"]]
+    size = np.array([len(s) for s in sets])
+    if low == high:
+        common = shared_runs(sets + sets, len(sets))
+        n = (common >= THRESHOLD * (size[:, None] + size - common) - 1e-6).sum(1) - 1
+    else:
+        split = int((rows["own"] == low).sum())
+        common = shared_runs(sets, split)
+        linked = common >= THRESHOLD * (size[:split, None] + size[split:] - common) - 1e-6
+        n = np.concatenate([linked.sum(1), linked.sum(0)])
+    return pd.DataFrame({"node": rows["node"].to_numpy(), "n_links": n})
+
+
+def count_links(labels: DataFrame, described: DataFrame) -> DataFrame:
+    """(node, n_links) for the texts of each group (node, label), compared block by block."""
+    blocks = labels.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
+    dealt = labels.join(blocks, "label").withColumn("own", F.pmod(F.xxhash64("node"), "_blocks")).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    dealt = dealt.select("node", "label", "own", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"))
+    counted = dealt.join(described.select("node", "runs"), "node").groupBy("label", "low", "high").applyInPandas(count_block, "node binary, n_links long")
+    return counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def link_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Compare the texts of two blocks of a bucket, or of one block with itself, unless ``label`` is equal.
 
@@ -228,33 +313,35 @@ def fingerprint_of(runs: np.ndarray) -> bytes:
     return blake2b(runs.tobytes(), digest_size=16).digest()
 
 
-def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: key, class_id, text_id, near_id.
+def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", count: bool = True) -> DataFrame:
+    """One row per row of ``docs``: key, class_id, text_id, near_id, n_links.
 
     - ``class_id``: the lowest key among all documents that hang together by links or equal shingles;
     - ``text_id``: the lowest key among the documents with the same shingles, which stands for their text;
-    - ``near_id``: the ``text_id`` of a different text that this one is similar to, null if there is none.
-
-    So the links are pairs of texts that hold each group together; a large group has many more pairs
-    that are similar, and these are not listed.
+    - ``near_id``: the ``text_id`` of a different text that this one is similar to, null if there is none;
+    - ``n_links``: how many different texts this one is similar to; left out unless ``count``, as counting
+      compares all pairs of a group.
 
     Words are what white space parts.  Null and empty texts have no shingles and count as copies of
     each other.  Repeated rows are copies and all return.  Rows without a key are compared like all
     others; a group that has no key at all has a null ``class_id``.  Other columns are ignored.
     """
     kind = docs.schema[key].dataType.simpleString()
+    frequent = frequent_runs(docs, text)
 
     @returns_memory
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            nodes, bands = [], []
+            nodes, bands, first, sizes = [], [], [], []
             for runs in shingles(batch.iloc[:, 1]):
                 nodes.append(fingerprint_of(runs))
                 bands.append(buckets(minhash(runs)) if len(runs) else [])
-            yield pd.DataFrame({key: batch.iloc[:, 0], "node": nodes, "buckets": bands})
+                first.append((first_runs(runs, *frequent) >> np.uint64(16)).view(np.int64))  # 48 bits tell them apart well enough
+                sizes.append(len(runs))
+            yield pd.DataFrame({key: batch.iloc[:, 0], "node": nodes, "buckets": bands, "first": first, "n_runs": sizes})
 
     # keys pass Python as text, since a column with nulls would turn whole numbers into floats
-    prints = docs.select(F.col(key).cast("string"), text).mapInPandas(fingerprint, f"`{key}` string, node binary, buckets array<long>")
+    prints = docs.select(F.col(key).cast("string"), text).mapInPandas(fingerprint, f"`{key}` string, node binary, buckets array<long>, first array<long>, n_runs long")
     prints = materialise(prints.withColumn(key, F.col(key).cast(kind)), "fingerprints")
     texts = materialise(prints.groupBy("node").agg(F.min(key).alias("text_id"), F.first("buckets").alias("buckets")), "texts")
     members = texts.select("node", "text_id", F.posexplode("buckets").alias("band", "bucket"))
@@ -274,11 +361,28 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
         again = materialise(wanted.join(apart.select("node").distinct(), "node", "left_semi"), "wanted")
         links = links.unionByName(compare(apart, describe_texts(docs, again, key, text)))
         labels = connect(links.select("node", "root"))
+    missed = materialise(missed_pairs(prints, labels), "missed-pairs")
+    if not missed.isEmpty():
+        nodes = missed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        found = materialise(verify_pairs(missed, describe_texts(docs, plain(texts, nodes), key, text, hashed=False)), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connect(links.select("node", "root"))
     near = links.groupBy("node").agg(F.first("near").alias("near")).join(texts.select(F.col("node").alias("near"), F.col("text_id").alias("near_id")), "near")
     grouped = texts.select("node", "text_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = grouped.groupBy("label").agg(F.min("text_id").alias("class_id"))
     named = grouped.join(lowest, "label").join(near.select("node", "near_id"), "node", "left")
-    return prints.select(key, "node").join(named, "node").select(key, "class_id", "text_id", "near_id")
+    columns = [key, "class_id", "text_id", "near_id"]
+    if count:
+        counted = materialise(count_links(labels, describe_texts(docs, plain(texts, labels), key, text, hashed=False)), "link-counts")
+        named = named.join(counted, "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("long")))
+        columns.append("n_links")
+    return prints.select(key, "node").join(named, "node").select(columns)
+
+
+def plain(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``texts`` among ``nodes`` as ``describe_texts`` wants them, with no bucket that counts as compared."""
+    return materialise(texts.join(nodes.select("node"), "node", "left_semi").select("node", "text_id", F.lit(0).alias("kept")), "wanted")
 
 
 def compare(dealt: DataFrame, described: DataFrame) -> DataFrame:
@@ -287,15 +391,18 @@ def compare(dealt: DataFrame, described: DataFrame) -> DataFrame:
         dealt.join(described, "node").groupBy("bucket", "low", "high").applyInPandas(link_block, "node binary, root binary, near binary"), "links")
 
 
-def describe_texts(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """(node, kept, minhash, runs) for each text ``wanted``, found in ``docs`` by its ``text_id``."""
+def describe_texts(docs: DataFrame, wanted: DataFrame, key: str, text: str, hashed: bool = True) -> DataFrame:
+    """(node, kept, minhash, runs) for each text ``wanted``, found in ``docs`` by its ``text_id``.
+
+    Unless ``hashed``, ``minhash`` stays empty.
+    """
 
     @returns_memory
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
             sets = list(shingles(batch["_text"]))
             same = [fingerprint_of(s) == node for s, node in zip(sets, batch["node"])]
-            yield batch[["node", "kept"]].assign(minhash=[minhash(s).tobytes() for s in sets], runs=[s.tobytes() for s in sets])[same]
+            yield batch[["node", "kept"]].assign(minhash=[minhash(s).tobytes() if hashed else b"" for s in sets], runs=[s.tobytes() for s in sets])[same]
 
     # a repeated key may stand for different texts, so the text must have the fingerprint as well
     candidates = mark_possible(docs.select(F.col(key).alias("text_id"), F.col(text).alias("_text")), "text_id", wanted, "text_id")
@@ -318,7 +425,7 @@ def keep_one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
 
     Rows with a repeated key and the same text become one row.  Rows without a key all stay.
     """
-    groups = find_near_duplicates(docs, key=key, text=text)
+    groups = find_near_duplicates(docs, key=key, text=text, count=False)
     special = materialise(
         groups.groupBy(key).agg(F.max(F.col(key) == F.col("class_id")).alias("_first"), F.count("*").alias("_rows")).where("not _first or _rows > 1")
         .select(F.col(key).alias("_key"), "_first"), "repeated")

@@ -47,11 +47,21 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(make_docs, monkeypatch)
     assert {r.doc_id: r.text_id for r in found} == copies
     linked = {i: {copies[j] for j in sets if sets[j] != sets[i] and near(sets[j], sets[i])} for i in sets}
     assert all(r.near_id in linked[r.doc_id] if linked[r.doc_id] else r.near_id is None for r in found)
+    assert {r.doc_id: r.n_links for r in found} == {i: len(others) for i, others in linked.items()}
     kept = near_duplicates.keep_one_per_group(docs.union(docs.limit(5)))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
     assert near_duplicates.find_near_duplicates(docs.where("false")).count() == 0
 
 
+def test_similar_texts_that_share_no_band_are_linked(make_docs):
+    words = {i: [f"{i}w{j}" for j in range(14)] for i in (38203, 47429, 66488)}
+    pairs = [(i, " ".join(w[:12])) for i, w in words.items()] + [(-i, " ".join(w)) for i, w in words.items()]
+    bands = {i: near_duplicates.buckets(near_duplicates.minhash(r)) for (i, _), r in zip(pairs, near_duplicates.shingles([t for _, t in pairs]))}
+    assert not any((bands[i] == bands[-i]).any() for i in words)  # 8 of 10 runs are shared, yet no band
+    found = near_duplicates.find_near_duplicates(make_docs(pairs)).collect()
+    assert sorted((r.doc_id, r.class_id, r.near_id, r.n_links) for r in found) == sorted((i, -abs(i), -i, 1) for i in bands)
+
+
 @pytest.mark.parametrize("size", [40, 400, 4000])
 def test_a_text_is_not_sent_more_often_in_a_larger_bucket(spark, monkeypatch, size):
     monkeypatch.setattr(near_duplicates, "BLOCK", 10)
