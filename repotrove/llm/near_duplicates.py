@@ -161,18 +161,21 @@ def first_runs(runs: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.
 
 def missed_pairs(prints: DataFrame, labels: DataFrame) -> DataFrame:
     """(a, b): all pairs of texts with different labels that may reach the threshold."""
-    first = prints.select("node", "n_runs", F.posexplode("first").alias("place", "run"))
-    number = F.xxhash64("node")
-    # most shingles are in one text only, so these go before anything else is moved
-    shared = first.groupBy("run").agg(F.min(number).alias("_low"), F.max(number).alias("_high")).where("_low < _high").select("run")
+    # only texts that have a label are moved to get it; any other is a group of its own
+    marked = mark_possible(prints.select("node", "n_runs", "first"), "node", labels, "node")
+    grouped = marked.where("_possible").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    known = grouped.drop("_possible").unionByName(marked.where("not _possible").drop("_possible").withColumn("label", F.col("node")))
+    first = known.select("node", "n_runs", F.shiftrightunsigned(F.xxhash64("label"), 24).alias("label"), F.explode("first").alias("run"))
+    # most shingles are in one group only, so these go before their texts are moved
+    shared = first.groupBy("run").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("run")
     shared = materialise(shared, "shared-runs")
-    held = mark_possible(first, "run", shared, "run").where("_possible").select("node", "n_runs", "place", "run").distinct()
-    held = materialise(held.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "held-runs")
-    held = held.join(held.groupBy("run").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("run"), "run")
-    a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_runs", "place")]) for side in "ab")
-    # at the first shingle that both hold, what follows it must be enough for all that they share
-    enough = F.least(F.expr("n_runs_a - place_a"), F.expr("n_runs_b - place_b")) >= THRESHOLD / (1 + THRESHOLD) * F.expr("n_runs_a + n_runs_b") - 1e-6
-    return a.join(b, "run").where("node_a < node_b and label_a != label_b").where(enough).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    held = mark_possible(first, "run", shared, "run").where("_possible").select("node", "n_runs", "label", "run")
+    held = materialise(held.join(shared, "run").distinct(), "held-runs")
+    a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_runs")]) for side in "ab")
+    pairs = a.join(b, "run").where("node_a < node_b and label_a != label_b").groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_runs_a", "n_runs_b").agg(F.count("*").alias("_common"))
+    # beyond these, two texts share at most the later shingles of one of them
+    later = F.ceil(THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6) - 1
+    return pairs.where(F.col("_common") + later >= THRESHOLD / (1 + THRESHOLD) * (F.col("n_runs_a") + F.col("n_runs_b")) - 1e-6).select("a", "b")
 
 
 def verify_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
@@ -374,8 +377,10 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     named = grouped.join(lowest, "label").join(near.select("node", "near_id"), "node", "left")
     columns = [key, "class_id", "text_id", "near_id"]
     if count:
-        counted = materialise(count_links(labels, describe_texts(docs, plain(texts, labels), key, text, hashed=False)), "link-counts")
-        named = named.join(counted, "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("long")))
+        large = labels.join(labels.groupBy("label").agg(F.count("*").alias("_n")).where("_n > 2").select("label"), "label", "left_semi")
+        counted = materialise(count_links(large, describe_texts(docs, plain(texts, large), key, text, hashed=False)), "link-counts")
+        # in a group of two each text has the other one
+        named = named.join(counted, "node", "left").withColumn("n_links", F.coalesce("n_links", F.col("near_id").isNotNull().cast("long")))
         columns.append("n_links")
     return prints.select(key, "node").join(named, "node").select(columns)
 
