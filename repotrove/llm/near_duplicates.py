@@ -172,7 +172,7 @@ def missed_pairs(prints: DataFrame, labels: DataFrame) -> DataFrame:
     held = mark_possible(first, "run", shared, "run").where("_possible").select("node", "n_runs", "label", "run")
     held = materialise(held.join(shared, "run").distinct(), "held-runs")
     a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_runs")]) for side in "ab")
-    pairs = a.join(b, "run").where("node_a < node_b and label_a != label_b").groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_runs_a", "n_runs_b").agg(F.count("*").alias("_common"))
+    pairs = a.join(b, "run").where("node_a < node_b and label_a != label_b").where(F.least("n_runs_a", "n_runs_b") >= THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_runs_a", "n_runs_b").agg(F.count("*").alias("_common"))
     # beyond these, two texts share at most the later shingles of one of them
     later = F.ceil(THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6) - 1
     return pairs.where(F.col("_common") + later >= THRESHOLD / (1 + THRESHOLD) * (F.col("n_runs_a") + F.col("n_runs_b")) - 1e-6).select("a", "b")
