@@ -7,7 +7,8 @@
    are verified on the shingles themselves.
 4. Linked texts form groups.
 5. Texts of different groups that still reach the threshold are found exactly: with the shingles of all texts
-   in one order, two such texts share one of the first fifth of theirs.
+   in one order, two such texts share one of the first fifth of theirs.  Pairs that a few bits of each text
+   prove to be unlike go at once.
 6. All pairs of a group are compared to count each text's links.
 
 A large bucket is dealt out in blocks.  A text goes to one block only, and meets the texts there and one
@@ -44,9 +45,11 @@ TEXTS = 1000
 # Texts of a bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 400
 COLUMNS = 8192
-# Texts from which frequent shingles are learnt, and how many of these are kept.  They only set an order, so
-# they change how many pairs are compared and never which are found.
-SAMPLE, FREQUENT = 4000, 50_000
+# Frequent shingles are learnt from one text in so many, but from a fewest number of texts, and so many of them
+# are kept.  They only set an order, so they change how many pairs are compared and never which are found.
+SHARE, SAMPLE, FREQUENT = 16, 4000, 1 << 20
+# Bits that tell most pairs of unlike texts apart before they leave the join; a multiple of 64.
+PARITIES = 384
 
 
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,7 +145,7 @@ def frequent_runs(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
         for batch in portions(batches):
             yield pd.DataFrame({"run": np.concatenate([np.zeros(0, np.uint64), *shingles(batch[text])]).view(np.int64)})
 
-    sample = docs.select(text).sample(min(1.0, SAMPLE / max(1, docs.count())), seed=5)
+    sample = docs.select(text).sample(min(1.0, max(1 / SHARE, SAMPLE / max(1, docs.count()))), seed=5)
     counted = sample.mapInPandas(list_runs, "run long").groupBy("run").count().where("count > 2")
     runs = counted.orderBy(F.desc("count"), "run").limit(FREQUENT).toPandas()["run"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(runs)
@@ -159,23 +162,39 @@ def first_runs(runs: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.
     return np.concatenate([runs[~known], frequent[late[np.argsort(place[late])]]])[:n]
 
 
+def parities(runs: np.ndarray) -> np.ndarray:
+    """One bit for each of PARITIES parts of all possible shingles: whether the text has an odd number there.
+
+    A shingle that only one of two texts has flips one bit, so they differ in as many shingles as bits, or more.
+    """
+    part = ((runs >> np.uint64(32)) * np.uint64(PARITIES)) >> np.uint64(32)
+    return np.packbits(np.bincount(part.astype(np.int64), minlength=PARITIES) & 1).view(np.int64)
+
+
 def missed_pairs(prints: DataFrame, labels: DataFrame) -> DataFrame:
     """(a, b): all pairs of texts with different labels that may reach the threshold."""
     # only texts that have a label are moved to get it; any other is a group of its own
-    marked = mark_possible(prints.select("node", "n_runs", "first"), "node", labels, "node")
+    marked = mark_possible(prints.select("node", "n_runs", "odd", "first"), "node", labels, "node")
     grouped = marked.where("_possible").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     known = grouped.drop("_possible").unionByName(marked.where("not _possible").drop("_possible").withColumn("label", F.col("node")))
-    first = known.select("node", "n_runs", F.shiftrightunsigned(F.xxhash64("label"), 24).alias("label"), F.explode("first").alias("run"))
+    first = known.select("node", "n_runs", "odd", F.shiftrightunsigned(F.xxhash64("label"), 24).alias("label"), F.explode("first").alias("run"))
     # most shingles are in one group only, so these go before their texts are moved
     shared = first.groupBy("run").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("run")
     shared = materialise(shared, "shared-runs")
-    held = mark_possible(first, "run", shared, "run").where("_possible").select("node", "n_runs", "label", "run")
-    held = materialise(held.join(shared, "run").distinct(), "held-runs")
-    a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_runs")]) for side in "ab")
-    pairs = a.join(b, "run").where("node_a < node_b and label_a != label_b").where(F.least("n_runs_a", "n_runs_b") >= THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_runs_a", "n_runs_b").agg(F.count("*").alias("_common"))
+    held = mark_possible(first, "run", shared, "run").where("_possible").select("node", "n_runs", "odd", "label", "run")
+    held = held.join(shared, "run").distinct()
+    a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_runs", "odd")]) for side in "ab")
+    total = F.col("n_runs_a") + F.col("n_runs_b")
+    unlike = sum(F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(PARITIES // 64))
+    met = (
+        a.join(b, "run").where("node_a < node_b and label_a != label_b")
+        .where(F.least("n_runs_a", "n_runs_b") >= THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6)
+        .where(unlike <= (1 - THRESHOLD) / (1 + THRESHOLD) * total + 1e-6)
+    )
+    pairs = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_runs_a", "n_runs_b").agg(F.count("*").alias("_common"))
     # beyond these, two texts share at most the later shingles of one of them
     later = F.ceil(THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6) - 1
-    return pairs.where(F.col("_common") + later >= THRESHOLD / (1 + THRESHOLD) * (F.col("n_runs_a") + F.col("n_runs_b")) - 1e-6).select("a", "b")
+    return pairs.where(F.col("_common") + later >= THRESHOLD / (1 + THRESHOLD) * total - 1e-6).select("a", "b")
 
 
 def verify_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
@@ -335,16 +354,17 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     @returns_memory
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in portions(batches):
-            nodes, bands, first, sizes = [], [], [], []
+            nodes, bands, first, odd, sizes = [], [], [], [], []
             for runs in shingles(batch.iloc[:, 1]):
                 nodes.append(fingerprint_of(runs))
                 bands.append(buckets(minhash(runs)) if len(runs) else [])
                 first.append((first_runs(runs, *frequent) >> np.uint64(16)).view(np.int64))  # 48 bits tell them apart well enough
+                odd.append(parities(runs))
                 sizes.append(len(runs))
-            yield pd.DataFrame({key: batch.iloc[:, 0], "node": nodes, "buckets": bands, "first": first, "n_runs": sizes})
+            yield pd.DataFrame({key: batch.iloc[:, 0], "node": nodes, "buckets": bands, "first": first, "odd": odd, "n_runs": sizes})
 
     # keys pass Python as text, since a column with nulls would turn whole numbers into floats
-    prints = docs.select(F.col(key).cast("string"), text).mapInPandas(fingerprint, f"`{key}` string, node binary, buckets array<long>, first array<long>, n_runs long")
+    prints = docs.select(F.col(key).cast("string"), text).mapInPandas(fingerprint, f"`{key}` string, node binary, buckets array<long>, first array<long>, odd array<long>, n_runs long")
     prints = materialise(prints.withColumn(key, F.col(key).cast(kind)), "fingerprints")
     texts = materialise(prints.groupBy("node").agg(F.min(key).alias("text_id"), F.first("buckets").alias("buckets")), "texts")
     members = texts.select("node", "text_id", F.posexplode("buckets").alias("band", "bucket"))

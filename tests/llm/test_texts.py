@@ -62,6 +62,18 @@ def test_similar_texts_that_share_no_band_are_linked(make_docs):
     assert sorted((r.doc_id, r.class_id, r.near_id, r.n_links) for r in found) == sorted((i, -abs(i), -i, 1) for i in bands)
 
 
+def test_texts_with_a_long_passage_in_common_are_not_fetched(spark):
+    passage = prose(90, 80)
+    texts = [f"{passage} {prose(91 + i, 80)}" for i in range(30)]
+    texts.append(edited(texts[0], 100))
+    frequent = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    rows = [(str(i).encode(), len(r), near_duplicates.parities(r).tolist(), (near_duplicates.first_runs(r, *frequent) >> np.uint64(16)).tolist())
+            for i, r in enumerate(near_duplicates.shingles(texts))]
+    prints = spark.createDataFrame(rows, "node binary, n_runs long, odd array<long>, first array<long>")
+    found = near_duplicates.missed_pairs(prints, spark.createDataFrame([], "node binary, label binary"))
+    assert [(bytes(r.a), bytes(r.b)) for r in found.collect()] == [(b"0", b"30")]
+
+
 @pytest.mark.parametrize("size", [40, 400, 4000])
 def test_a_text_is_not_sent_more_often_in_a_larger_bucket(spark, monkeypatch, size):
     monkeypatch.setattr(near_duplicates, "BLOCK", 10)
