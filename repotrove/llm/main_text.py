@@ -1,9 +1,9 @@
 """The main text of web pages.
 
-Most pages mark their article; there the text is what stands in it, without the parts that serve the
-page rather than the reader.  Pages that mark none are compared with the other pages of their host:
-runs of words that most of them share are boilerplate, and the rest is the page's text.  Near copies of
-a page count as one page, since what they share is mostly their text.
+Most pages mark their article; there the text stands in it, in others anywhere, and parts that serve the
+page rather than the reader are left out.  What remains is compared with the other pages of the host: runs
+of words that most of them share are boilerplate, and the rest is the page's text.  Near copies of a page
+count as one page, since what they share is mostly their text.
 
 The runs are found by sorting the suffixes of the host's joined pages, a chunk of pages at a time.  What
 most of a host's pages hold, most pages of some chunk hold too.  So each chunk names only the runs that
@@ -29,9 +29,10 @@ from repotrove.llm.work import materialise
 
 # Words of the shortest run that counts as boilerplate; a power of two, as sorting doubles the words it looks at.
 RUN = 8
+# Fewest marked articles of a host whose shared runs are boilerplate; fewer may quote the same.
+MANY = 10
 # Words of a host's pages that one task sorts at a time.
 CHUNK_WORDS = 1_000_000
-ARTICLE = r"(?i)<(article|main)[\s>/]"
 WITHOUT_TEXT = {"head", "script", "style", "noscript", "template", "iframe", "svg", "object", "canvas"}
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"} | WITHOUT_TEXT
 FURNITURE_NAMES = re.compile(
@@ -49,10 +50,6 @@ SPACES = {"br", "td", "th", "img"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
-class ArticleFound(Exception):
-    """Ends the parsing of a page of which only matters whether it marks an article."""
-
-
 class Blocks(HTMLParser):
     """Collects the text blocks of a page that are not furniture, each with its place.
 
@@ -62,9 +59,8 @@ class Blocks(HTMLParser):
 
     PAGE, ARTICLE = (0, 0), (0, 1)
 
-    def __init__(self, stop_at_article: bool = False) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stop_at_article = stop_at_article
         self.open: list[tuple[str, int, tuple[int, int]]] = []  # name, and what held around it
         self.blocks: list[tuple[tuple[int, int], str]] = []
         self.parts: list[str] = []
@@ -102,8 +98,6 @@ class Blocks(HTMLParser):
             self.wrappers += 1
         if tag == "main" and hidden < HIDDEN or tag == "article" and not hidden and place == self.PAGE:
             hidden, place, self.has_article = SHOWN, self.ARTICLE, True
-            if self.stop_at_article:
-                raise ArticleFound
         elif tag == "article" and hidden == NAMED:
             self.articles += 1
             hidden, place = SHOWN, (self.wrappers, self.articles)
@@ -145,17 +139,14 @@ class Blocks(HTMLParser):
         return self.has_article, [b for place, b in self.blocks if place == main]
 
 
-def blocks_of(html: str | None, stop_at_article: bool = False) -> tuple[bool, list[str]]:
+def blocks_of(html: str | None) -> tuple[bool, list[str]]:
     """Whether a page marks its article, and the article's blocks, or without one all that are not furniture.
 
-    White space is one space.  With ``stop_at_article`` a page that marks one may return without blocks.
+    White space is one space.
     """
-    parser = Blocks(stop_at_article)
-    try:
-        parser.feed(html or "")
-        parser.close()
-    except ArticleFound:
-        return True, []
+    parser = Blocks()
+    parser.feed(html or "")
+    parser.close()
     parser.end_block()
     return parser.text()
 
@@ -252,17 +243,19 @@ def shared_runs(pages: DataFrame) -> DataFrame:
 
 
 def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
-    """(key, url, text) of pages that mark no article: all but the runs that more than half of the host's other pages hold.
+    """(key, url, text) of pages: their blocks without the runs that more than half of the host's other pages hold.
 
-    Near copies count as one page; a host that has nothing else keeps its texts whole.
+    Near copies count as one page; a host that has nothing else keeps its texts whole, and one of few pages
+    its marked articles.
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [blocks_of(page, stop_at_article=True) for page in batch[html]]
-            batch = batch[[not marked for marked, _ in found]]
-            blocks = pd.Series([blocks for marked, blocks in found if not marked], batch.index, object)
+            found = [blocks_of(page) for page in batch[html]]
+            blocks = pd.Series([blocks for _, blocks in found], batch.index, object)
+            # a host's marked articles are compared with each other only, as they lack what stands around them
+            host = batch["_host"] + pd.Series(["/" if marked else "" for marked, _ in found], batch.index, object)
             same = blocks.map(lambda b: xxhash.xxh3_64_intdigest("\n".join(b)) - (1 << 63))
-            yield batch.drop(columns=html).assign(_blocks=blocks, _words=[len(w) for w in words_of(blocks)], _same=same)
+            yield batch.drop(columns=html).assign(_host=host, _blocks=blocks, _words=[len(w) for w in words_of(blocks)], _same=same)
 
     kind = pages.schema[key].dataType.simpleString()
     parsed = materialise(
@@ -278,7 +271,8 @@ def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> Data
     groups = find_near_duplicates(distinct.select("_page", words.alias("_text")), key="_page", text="_text", count=False)
     # one page stands for its near copies
     chosen = distinct.join(groups.where("_page = class_id").select("_page"), "_page", "left_semi")
-    shared = materialise(shared_runs(chosen.select("_host", "_blocks", "_words")), "shared-runs")
+    hosts = chosen.groupBy("_host").agg(F.count("*").alias("_n")).where((F.col("_n") >= MANY) | ~F.endswith("_host", F.lit("/")))
+    shared = materialise(shared_runs(chosen.select("_host", "_blocks", "_words")).join(hosts, "_host", "left_semi"), "shared-runs")
 
     def clean(chunk: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
         page, word, _ = find_runs(words_of(chunk["_blocks"]), runs["_run"].tolist())
@@ -295,13 +289,5 @@ def extract_text(pages: DataFrame, *, key: str = "page_id", url: str = "url", ht
     Blocks are joined by an empty line.  A null or empty page, and one that says nothing of its own,
     has an empty text.  Repeated pages all return with the same text.  Other columns are ignored.
     """
-    @F.pandas_udf("string")
-    def article(column: pd.Series) -> pd.Series:
-        found = map(blocks_of, column)
-        return pd.Series(["\n\n".join(blocks) if marked else None for marked, blocks in found], dtype=object)
-
-    # an article that is part of the furniture does not count, so only parsing tells which pages mark one;
-    # as a non-deterministic function it runs once, not again for the filter
-    own = pages.where(F.col(html).rlike(ARTICLE)).select(key, url, article.asNondeterministic()(html).alias("text")).where("text is not null")
-    texts = own.unionByName(without_shared_runs(pages, key, url, html))
+    texts = without_shared_runs(pages, key, url, html)
     return texts.select(key, url, "text", F.length("text").cast("long").alias("n_chars"))

@@ -158,6 +158,14 @@ def test_pages_without_an_article_keep_what_few_pages_share(spark):
     assert {r.url: r.text for r in main_text.extract_text(table).collect()} == dict(pages)
 
 
+def test_marked_articles_lose_what_most_of_many_pages_share(spark):
+    notice = prose(50, 20)
+    own = {f"http://{host}/{i}": prose(51 + i, 60) for host, n in (("many.pages", 12), ("two.pages", 2)) for i in range(n)}
+    table = spark.createDataFrame([(i, url, f"<article><p>{text}<p>{notice}</article>") for i, (url, text) in enumerate(own.items())], "page_id long, url string, html string")
+    found = {r.url: r.text for r in main_text.extract_text(table).collect()}
+    assert found == {url: text if "many" in url else f"{text}\n\n{notice}" for url, text in own.items()}
+
+
 def test_shared_runs_equal_a_count_over_all_pages(spark, monkeypatch):
     monkeypatch.setattr(main_text, "CHUNK_WORDS", 150)  # so that a host spans many chunks
     foot, some = prose(30, 20), prose(31, 15)
