@@ -266,6 +266,7 @@ def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> Data
     if parsed.isEmpty():
         return parsed.select(F.col(key).cast(kind), url, F.lit("").alias("text"))
     distinct = parsed.where(F.col("_words") >= RUN).dropDuplicates(["_host", "_same"]).withColumn("_page", F.xxhash64("_host", "_same"))
+    distinct = materialise(distinct.select("_page", "_host", "_blocks", "_words"), "distinct-pages")  # read many times below
     # each word carries its host, so that only pages of one host are near copies
     words = F.replace(F.array_join("_blocks", " "), F.lit(" "), F.concat(F.lit("@"), F.xxhash64("_host").cast("string"), F.lit(" ")))
     groups = find_near_duplicates(distinct.select("_page", words.alias("_text")), key="_page", text="_text", count=False)
@@ -279,7 +280,11 @@ def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> Data
         repeated = np.split(word, np.searchsorted(page, np.arange(1, len(chunk))))
         return chunk[[key, url]].astype(object).assign(text=[unique_text(list(b), r.tolist()) for b, r in zip(chunk["_blocks"], repeated)])
 
-    cleaned = with_runs(in_chunks(parsed.drop("_same"), "all-pages"), shared).applyInPandas(clean, f"`{key}` string, `{url}` string, text string")
+    # pages of hosts that share nothing stay where they are
+    hosts = shared.select("_host").distinct()
+    whole = parsed.join(hosts, "_host", "left_anti").select(key, url, F.array_join("_blocks", "\n\n").alias("text"))
+    rest = in_chunks(parsed.drop("_same").join(hosts, "_host", "left_semi"), "all-pages")
+    cleaned = whole.unionByName(with_runs(rest, shared).applyInPandas(clean, f"`{key}` string, `{url}` string, text string"))
     return cleaned.withColumn(key, F.col(key).cast(kind))
 
 
