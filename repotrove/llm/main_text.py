@@ -8,6 +8,9 @@ count as one page, since what they share is mostly their text.
 The runs are found by sorting the suffixes of the host's joined pages, a chunk of pages at a time.  What
 most of a host's pages hold, most pages of some chunk hold too.  So each chunk names only the runs that
 are common in it, all chunks count those, and no word or run of the other text ever leaves its task.
+
+Texts are moved only where they may matter.  Only pages whose MinHash values meet those of another page can be
+near copies, and the pages that a task happens to hold of a host tell how common its runs can be at most.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from repotrove.llm.near_duplicates import find_near_duplicates
+from repotrove.llm.bloom import mark_possible
+from repotrove.llm.near_duplicates import BANDS, ROWS, buckets, find_near_duplicates, minhash, shingles
 from repotrove.llm.url_filter import host_of
 from repotrove.llm.work import materialise
 
@@ -172,12 +176,18 @@ def runs_in_order(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.nd
     return text[whole], word[whole], place[whole]
 
 
-def common_runs(pages: list[list[str]]) -> list[str]:
-    """The runs that more than half of the pages hold."""
+def count_runs(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct run a page that holds it, its first word there, and how many pages hold it."""
     page, word, place = runs_in_order(pages)
     _, once = np.unique(place * len(pages) + page, return_index=True)  # each run once a page
     _, first, holders = np.unique(place[once], return_index=True, return_counts=True)
-    return [" ".join(pages[page[i]][word[i] : word[i] + RUN]) for i in once[first[2 * holders > len(pages)]]]
+    return page[once[first]], word[once[first]], holders
+
+
+def common_runs(pages: list[list[str]]) -> list[str]:
+    """The runs that more than half of the pages hold."""
+    page, word, holders = count_runs(pages)
+    return [" ".join(pages[page[i]][word[i] : word[i] + RUN]) for i in np.flatnonzero(2 * holders > len(pages))]
 
 
 def find_runs(pages: list[list[str]], runs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,12 +221,10 @@ def words_of(blocks: pd.Series) -> list[list[str]]:
     return [[w for block in page for w in block.split()] for page in blocks]
 
 
-def in_chunks(pages: DataFrame, label: str) -> DataFrame:
-    """``pages`` written with the number of their host's pages and, dealt at random, the chunk of it they are in."""
-    pages = materialise(pages, f"{label}-to-deal")  # so that a task that runs again numbers its rows alike
+def in_chunks(pages: DataFrame) -> DataFrame:
+    """``pages`` with the number of their host's pages and the chunk of it they are in, dealt by a hash of the row."""
     hosts = pages.groupBy("_host").agg(F.count("*").alias("_pages"), F.greatest(F.lit(1), F.ceil(F.sum("_words") / CHUNK_WORDS)).alias("_chunks"))
-    dealt = pages.withColumn("_row", F.monotonically_increasing_id()).join(hosts, "_host")
-    return materialise(dealt.withColumn("_chunk", F.pmod(F.xxhash64("_row"), "_chunks")).drop("_row", "_chunks"), label)
+    return pages.withColumn("_row", F.xxhash64(*pages.columns)).join(hosts, "_host").withColumn("_chunk", F.pmod("_row", "_chunks")).drop("_row", "_chunks")
 
 
 def with_runs(pages: DataFrame, runs: DataFrame) -> PandasCogroupedOps:
@@ -235,13 +243,70 @@ def shared_runs(pages: DataFrame) -> DataFrame:
         holders = count_holders(words_of(chunk["_blocks"]), runs["_run"].tolist())
         return runs[["_host", "_run"]].astype(object).assign(_holders=holders, _pages=chunk["_pages"].iloc[0] if len(chunk) else 0)
 
-    pages = in_chunks(pages, "host-pages").where("_pages > 1")
+    pages = in_chunks(pages).where("_pages > 1")
     named = materialise(pages.groupBy("_host", "_chunk").applyInPandas(name, "_host string, _run string").distinct(), "common-runs")
     counted = with_runs(pages, named).applyInPandas(count, "_host string, _run string, _holders long, _pages long")
     total = counted.groupBy("_host", "_run").agg(F.sum("_holders").alias("_holders"), F.max("_pages").alias("_pages"))
     return total.where("2 * (_holders - 1) > _pages - 1").select("_host", "_run")
 
 
+def bands_of(text: str) -> np.ndarray:
+    """Hashes of the text's MinHash values, each value in two bands.
+
+    Two near copies have no band in common about once in a hundred million pairs.
+    """
+    values = minhash(next(shingles(pd.Series([text]))))
+    return np.concatenate([buckets(values), ~buckets(values.reshape(ROWS, BANDS).T.ravel())])
+
+
+def drop_copies(pages: DataFrame) -> DataFrame:
+    """(_page, _host, _blocks, _words, _bands): each text of a host once.  Only repeated ones are moved."""
+    pages = pages.select(F.xxhash64("_host", "_same").alias("_page"), "_host", "_blocks", "_words", "_bands")
+    repeated = materialise(pages.groupBy("_page").count().where("count > 1").select("_page"), "repeated-pages")
+    marked = mark_possible(pages, "_page", repeated, "_page")
+    once = materialise(marked.where("_possible").drop("_possible").dropDuplicates(["_page"]), "pages-once")
+    return marked.where("not _possible").drop("_possible").unionByName(once)
+
+
+def drop_near_copies(pages: DataFrame) -> DataFrame:
+    """``pages`` with one page for each group of near copies on a host.  Only pages that may have some are moved."""
+    bands = pages.select("_page", "_host", F.explode("_bands").alias("_band")).select("_page", F.xxhash64("_host", "_band").alias("_band"))
+    met = materialise(bands.groupBy("_band").count().where("count > 1").select("_band"), "met-bands")
+    similar = materialise(mark_possible(bands, "_band", met, "_band").where("_possible").join(met, "_band", "left_semi").select("_page").distinct(), "similar-pages")
+    marked = mark_possible(pages.drop("_bands"), "_page", similar, "_page")
+    near = materialise(marked.where("_possible").drop("_possible"), "near-pages")
+    alone = marked.where("not _possible").drop("_possible")
+    if near.isEmpty():
+        return alone
+    # each word carries its host, so that only pages of one host are near copies
+    words = F.replace(F.array_join("_blocks", " "), F.lit(" "), F.concat(F.lit("@"), F.xxhash64("_host").cast("string"), F.lit(" ")))
+    groups = find_near_duplicates(near.select("_page", words.alias("_text")), key="_page", text="_text", count=False)
+    first = materialise(groups.where("_page = class_id").select("_page"), "first-pages")
+    return alone.unionByName(near.join(first, "_page", "left_semi"))
+
+
+def may_share_runs(pages: DataFrame) -> DataFrame:
+    """The pages of all hosts of which some run may be in more than half of the other pages.
+
+    The pages that a task happens to hold of a host are searched where they are.  No run is in more of the
+    host's pages than the most common run of each such part, added up.
+    """
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for host, own in batch.groupby("_host"):
+                for part in np.array_split(np.arange(len(own)), -(-own["_words"].sum() // CHUNK_WORDS)):
+                    *_, holders = count_runs(words_of(own["_blocks"].iloc[part]))
+                    rows.append((host, len(part), holders.max(initial=0)))
+            yield pd.DataFrame(rows, columns=["_host", "_n", "_most"])
+
+    parts = pages.select("_host", "_blocks", "_words").mapInPandas(search, "_host string, _n long, _most long")
+    hosts = parts.groupBy("_host").agg(F.sum("_n").alias("_n"), F.sum("_most").alias("_most"))
+    many = (F.col("_n") >= MANY) | ~F.endswith("_host", F.lit("/"))
+    hosts = materialise(hosts.where(many & (2 * (F.col("_most") - 1) > F.col("_n") - 1)).select("_host"), "searched-hosts")
+    return mark_possible(pages, "_host", hosts, "_host").where("_possible").drop("_possible").join(hosts, "_host", "left_semi")
+
+
 def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
     """(key, url, text) of pages: their blocks without the runs that more than half of the host's other pages hold.
 
@@ -255,25 +320,21 @@ def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> Data
             # a host's marked articles are compared with each other only, as they lack what stands around them
             host = batch["_host"] + pd.Series(["/" if marked else "" for marked, _ in found], batch.index, object)
             same = blocks.map(lambda b: xxhash.xxh3_64_intdigest("\n".join(b)) - (1 << 63))
-            yield batch.drop(columns=html).assign(_host=host, _blocks=blocks, _words=[len(w) for w in words_of(blocks)], _same=same)
+            bands = blocks.map(lambda b: bands_of(" ".join(b)))
+            yield batch.drop(columns=html).assign(_host=host, _blocks=blocks, _words=[len(w) for w in words_of(blocks)], _same=same, _bands=bands)
 
     kind = pages.schema[key].dataType.simpleString()
     parsed = materialise(
         # keys pass Python as text, since a column with nulls would turn whole numbers into floats
         pages.select(F.col(key).cast("string"), url, html, host_of(url).alias("_host"))
-        .mapInPandas(parse, f"`{key}` string, `{url}` string, _host string, _blocks array<string>, _words long, _same long"),
+        .mapInPandas(parse, f"`{key}` string, `{url}` string, _host string, _blocks array<string>, _words long, _same long, _bands array<long>"),
         "page-blocks")
     if parsed.isEmpty():
         return parsed.select(F.col(key).cast(kind), url, F.lit("").alias("text"))
-    distinct = parsed.where(F.col("_words") >= RUN).dropDuplicates(["_host", "_same"]).withColumn("_page", F.xxhash64("_host", "_same"))
-    distinct = materialise(distinct.select("_page", "_host", "_blocks", "_words"), "distinct-pages")  # read many times below
-    # each word carries its host, so that only pages of one host are near copies
-    words = F.replace(F.array_join("_blocks", " "), F.lit(" "), F.concat(F.lit("@"), F.xxhash64("_host").cast("string"), F.lit(" ")))
-    groups = find_near_duplicates(distinct.select("_page", words.alias("_text")), key="_page", text="_text", count=False)
-    # one page stands for its near copies
-    chosen = distinct.join(groups.where("_page = class_id").select("_page"), "_page", "left_semi")
-    hosts = chosen.groupBy("_host").agg(F.count("*").alias("_n")).where((F.col("_n") >= MANY) | ~F.endswith("_host", F.lit("/")))
-    shared = materialise(shared_runs(chosen.select("_host", "_blocks", "_words")).join(hosts, "_host", "left_semi"), "shared-runs")
+    # one page stands for its copies and near copies
+    chosen = drop_near_copies(drop_copies(parsed.where(F.col("_words") >= RUN)))
+    searched = materialise(may_share_runs(chosen).select("_host", "_blocks", "_words"), "searched-pages")
+    shared = materialise(shared_runs(searched), "shared-runs")
 
     def clean(chunk: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
         page, word, _ = find_runs(words_of(chunk["_blocks"]), runs["_run"].tolist())
@@ -283,7 +344,7 @@ def without_shared_runs(pages: DataFrame, key: str, url: str, html: str) -> Data
     # pages of hosts that share nothing stay where they are
     hosts = shared.select("_host").distinct()
     whole = parsed.join(hosts, "_host", "left_anti").select(key, url, F.array_join("_blocks", "\n\n").alias("text"))
-    rest = in_chunks(parsed.drop("_same").join(hosts, "_host", "left_semi"), "all-pages")
+    rest = in_chunks(parsed.drop("_same", "_bands").join(hosts, "_host", "left_semi"))
     cleaned = whole.unionByName(with_runs(rest, shared).applyInPandas(clean, f"`{key}` string, `{url}` string, text string"))
     return cleaned.withColumn(key, F.col(key).cast(kind))
 

@@ -166,6 +166,22 @@ def test_marked_articles_lose_what_most_of_many_pages_share(spark):
     assert found == {url: text if "many" in url else f"{text}\n\n{notice}" for url, text in own.items()}
 
 
+def test_texts_of_hosts_that_share_nothing_are_written_once(spark, monkeypatch):
+    written, write = [], main_text.materialise
+
+    def count(df, label):
+        table = write(df, label)
+        if "_blocks" in df.columns:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(main_text, "materialise", count)
+    texts = {i: prose(100 + i, 60) for i in range(40)}
+    table = spark.createDataFrame([(i, f"http://a.b/{i}", f"<p>{text}") for i, text in texts.items()], "page_id long, url string, html string").coalesce(2)
+    assert {r.page_id: r.text for r in main_text.extract_text(table).collect()} == texts
+    assert sum(written) == len(texts)
+
+
 def test_shared_runs_equal_a_count_over_all_pages(spark, monkeypatch):
     monkeypatch.setattr(main_text, "CHUNK_WORDS", 150)  # so that a host spans many chunks
     foot, some = prose(30, 20), prose(31, 15)
