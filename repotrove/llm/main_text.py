@@ -253,7 +253,7 @@ def shared_runs(pages: DataFrame) -> DataFrame:
 def bands_of(text: str) -> np.ndarray:
     """Hashes of the text's MinHash values, each value in two bands.
 
-    Two near copies have no band in common about once in a hundred million pairs.
+    Two texts of similarity 0.8 have no band in common less often than once in 300,000 pairs.
     """
     values = minhash(next(shingles(pd.Series([text]))))
     return np.concatenate([buckets(values), ~buckets(values.reshape(ROWS, BANDS).T.ravel())])
