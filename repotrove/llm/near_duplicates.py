@@ -7,8 +7,9 @@
    are verified on the shingles themselves.
 4. Linked texts form groups.
 5. Texts of different groups that still reach the threshold are found exactly: with the shingles of all texts
-   in one order, two such texts share one of the first fifth of theirs.  Pairs that a few bits of each text
-   prove to be unlike go at once.
+   in one order, two such texts share one of the first fifth of theirs.  A text that has too many shingles
+   to itself is no one's smaller partner, pairs that a few bits of each text prove to be unlike go at once,
+   and any other pair is noted about once, however many shingles it shares.
 6. All pairs of a group are compared to count each text's links.
 
 A large bucket is dealt out in blocks.  A text goes to one block only, and meets the texts there and one
@@ -50,6 +51,10 @@ COLUMNS = 8192
 SHARE, SAMPLE, FREQUENT = 16, 4000, 1 << 20
 # Bits that tell most pairs of unlike texts apart before they leave the join; a multiple of 64.
 PARITIES = 384
+# Every text lists its shingles below this one, about as many as the first fifth, unless they are frequent.
+LISTED = int(0.19 * (1 << 47)) << 16
+# Two texts that share one of so many shingles before the one they meet at have met there already.
+EARLIER = 4
 
 
 def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,7 +76,8 @@ def shingles(texts: pd.Series) -> Iterator[np.ndarray]:
         runs = np.zeros(n, np.uint64)
         for i in range(min(RUN, len(hashes))):
             runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[i : i + n]
-        yield np.unique(runs ^ (runs >> np.uint64(32)))
+        runs = np.sort(runs ^ (runs >> np.uint64(32)))
+        yield runs[np.diff(runs, prepend=~runs[:1]) != 0]  # faster than np.unique on many short arrays
 
 
 @lru_cache(1)
@@ -153,13 +159,17 @@ def frequent_runs(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_runs(runs: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """So many of the sorted shingles, frequent ones last, that any similar text has one of them among its own."""
+    """So many of the sorted shingles, frequent ones last, that any similar text has one of them among its own.
+
+    Frequent ones have the top bit set.  Of the others, all below ``LISTED`` are there.
+    """
     n = len(runs) - int(np.ceil(THRESHOLD * len(runs) - 1e-6)) + 1 if len(runs) else 0
     at = np.searchsorted(frequent, runs)
     known = np.append(frequent, np.uint64(0))[at] == runs
     known &= at < len(frequent)
-    late = at[known]
-    return np.concatenate([runs[~known], frequent[late[np.argsort(place[late])]]])[:n]
+    late, rare = at[known], runs[~known] >> np.uint64(1)
+    last = frequent[late[np.argsort(place[late])]] >> np.uint64(1) | np.uint64(1 << 63)
+    return np.concatenate([rare, last])[: max(n, np.searchsorted(rare, np.uint64(LISTED)))]
 
 
 def parities(runs: np.ndarray) -> np.ndarray:
@@ -171,30 +181,46 @@ def parities(runs: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(part.astype(np.int64), minlength=PARITIES) & 1).view(np.int64)
 
 
+def find_smaller(first: DataFrame, shared: DataFrame) -> DataFrame:
+    """(node): the texts that a larger one, or one of the same size, with another label may be similar to.
+
+    Such a text has at most a ninth of its shingles to itself.  Those listed by every text that has them tell.
+    """
+    alone = F.count_if(~F.col("_possible") & (F.col("run") < LISTED >> 16)) / F.count("*")  # a text may have several rows
+    counted = mark_possible(first, "run", shared, "run").groupBy("node", "n_runs", "n_first").agg(alone.alias("_alone"), F.max("_possible").alias("_meets"))
+    return counted.where("_meets").where(F.col("_alone") * F.col("n_first") <= (1 - THRESHOLD) / (1 + THRESHOLD) * F.col("n_runs") + 1e-6).select("node")
+
+
 def missed_pairs(prints: DataFrame, labels: DataFrame) -> DataFrame:
     """(a, b): all pairs of texts with different labels that may reach the threshold."""
     # only texts that have a label are moved to get it; any other is a group of its own
     marked = mark_possible(prints.select("node", "n_runs", "odd", "first"), "node", labels, "node")
     grouped = marked.where("_possible").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     known = grouped.drop("_possible").unionByName(marked.where("not _possible").drop("_possible").withColumn("label", F.col("node")))
-    first = known.select("node", "n_runs", "odd", F.shiftrightunsigned(F.xxhash64("label"), 24).alias("label"), F.explode("first").alias("run"))
+    known = known.withColumn("label", F.shiftrightunsigned(F.xxhash64("label"), 24))
     # most shingles are in one group only, so these go before their texts are moved
-    shared = first.groupBy("run").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high").select("run")
-    shared = materialise(shared, "shared-runs")
-    held = mark_possible(first, "run", shared, "run").where("_possible").select("node", "n_runs", "odd", "label", "run")
-    held = held.join(shared, "run").distinct()
-    a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_runs", "odd")]) for side in "ab")
+    shared = known.select("label", F.explode("first").alias("run")).groupBy("run").agg(F.min("label").alias("_low"), F.max("label").alias("_high"))
+    shared = materialise(shared.where("_low < _high").select("run"), "shared-runs")
+    smaller = materialise(find_smaller(known.select("node", "n_runs", F.size("first").alias("n_first"), F.explode("first").alias("run")), shared), "smaller-texts")
+    known = mark_possible(known, "node", smaller, "node").withColumnRenamed("_possible", "smaller")
+    theirs = mark_possible(known.where("smaller").select(F.explode("first").alias("run")), "run", shared, "run").where("_possible")
+    shared = materialise(shared.join(theirs, "run", "left_semi"), "shared-runs")
+    listed = known.select("*", F.posexplode("first").alias("place", "run"))
+    held = mark_possible(listed, "run", shared, "run").where("_possible").withColumn("earlier", F.array(*[F.get("first", F.col("place") - i) for i in range(1, EARLIER + 1)]))
+    held = held.select("run", "node", "n_runs", "odd", "label", "smaller", "place", "earlier").join(shared, "run").distinct()
+    a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in held.columns if c != "run"]) for side in "ab")
     total = F.col("n_runs_a") + F.col("n_runs_b")
+    common = THRESHOLD / (1 + THRESHOLD) * total - 1e-6
     unlike = sum(F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(PARITIES // 64))
     met = (
-        a.join(b, "run").where("node_a < node_b and label_a != label_b")
-        .where(F.least("n_runs_a", "n_runs_b") >= THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6)
-        .where(unlike <= (1 - THRESHOLD) / (1 + THRESHOLD) * total + 1e-6)
+        a.where("smaller_a").join(b, "run").where("label_a != label_b and (n_runs_a < n_runs_b or n_runs_a = n_runs_b and node_a < node_b)")
+        .where(F.col("n_runs_a") >= THRESHOLD * F.col("n_runs_b") - 1e-6)
+        # what a text lists before the first shingle they share, the other one lacks
+        .where((F.col("place_a") <= F.col("n_runs_a") - common) & (F.col("place_b") <= F.col("n_runs_b") - common))
+        .where(unlike <= total - 2 * common)
+        .where(~F.coalesce(F.arrays_overlap("earlier_a", "earlier_b"), F.lit(False)))
     )
-    pairs = met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_runs_a", "n_runs_b").agg(F.count("*").alias("_common"))
-    # beyond these, two texts share at most the later shingles of one of them
-    later = F.ceil(THRESHOLD * F.greatest("n_runs_a", "n_runs_b") - 1e-6) - 1
-    return pairs.where(F.col("_common") + later >= THRESHOLD / (1 + THRESHOLD) * total - 1e-6).select("a", "b")
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def verify_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:

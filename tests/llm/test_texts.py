@@ -74,6 +74,21 @@ def test_texts_with_a_long_passage_in_common_are_not_fetched(spark):
     assert [(bytes(r.a), bytes(r.b)) for r in found.collect()] == [(b"0", b"30")]
 
 
+def test_a_pair_is_noted_about_once_however_many_runs_it_shares(spark, monkeypatch):
+    base = prose(95, 1500)
+    texts = [edited(base, *range(i, 1500, 75)) for i in range(0, 75, 15)]  # no two reach the threshold
+    sets = list(near_duplicates.shingles(texts))
+    assert all(0.7 < len(np.intersect1d(a, b)) / len(np.union1d(a, b)) < 0.8 for a in sets for b in sets if a is not b)
+    frequent = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    rows = [(str(i).encode(), len(r), near_duplicates.parities(r).tolist(), (near_duplicates.first_runs(r, *frequent) >> np.uint64(16)).tolist())
+            for i, r in enumerate(sets)]
+    prints = spark.createDataFrame(rows, "node binary, n_runs long, odd array<long>, first array<long>")
+    with_repeats, distinct = [], type(prints).distinct
+    monkeypatch.setattr(type(prints), "distinct", lambda df: with_repeats.append(df) or distinct(df))
+    found = near_duplicates.missed_pairs(prints, spark.createDataFrame([], "node binary, label binary"))
+    assert found.count() == 10 and with_repeats[-1].count() <= 20
+
+
 @pytest.mark.parametrize("size", [40, 400, 4000])
 def test_a_text_is_not_sent_more_often_in_a_larger_bucket(spark, monkeypatch, size):
     monkeypatch.setattr(near_duplicates, "BLOCK", 10)
