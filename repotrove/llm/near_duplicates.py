@@ -165,8 +165,7 @@ def first_runs(runs: np.ndarray, frequent: np.ndarray, place: np.ndarray) -> np.
     """
     n = len(runs) - int(np.ceil(THRESHOLD * len(runs) - 1e-6)) + 1 if len(runs) else 0
     at = np.searchsorted(frequent, runs)
-    known = np.append(frequent, np.uint64(0))[at] == runs
-    known &= at < len(frequent)
+    known = frequent.take(at, mode="clip") == runs if len(frequent) else np.zeros(len(runs), bool)
     late, rare = at[known], runs[~known] >> np.uint64(1)
     last = frequent[late[np.argsort(place[late])]] >> np.uint64(1) | np.uint64(1 << 63)
     return np.concatenate([rare, last])[: max(n, np.searchsorted(rare, np.uint64(LISTED)))]
