follow_renames: look up renames once, straight from the index

Symptom: follow_renames moved its input through shuffles several times over.
Evidence: Over 0.07 GB it wrote 312 MB of shuffle and read 478 MB. The list of outdated names was worked out twice, once for each catalog table, and each time all sightings were regrouped three times.
Fix: The list is written once and both tables use it. A repository's latest name and a name's last holder come straight from the index, so sightings are no longer grouped by repository and name first.
Effect: at 1 GB of input CPU 758 -> 355 s, shuffle 3.27 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 141 MB; at 6 GB of input CPU 2786 -> 1114 s, shuffle 19.58 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 742 -> 349 s, shuffle 3.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.69 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -132,11 +132,7 @@ def outdated_names(repo_metadata: DataFrame) -> DataFrame:
     to that repo_id's latest name and URL.  Observations without repo_id, owner or name are
     ignored.
     """
-    seen = (
-        repo_metadata.where("repo_id is not null and owner_login is not null and name is not null")
-        .groupBy("repo_id", "owner_login", "name").agg(F.max(F.struct("crawled_at", "ssh_url")).alias("last"))
-        .select("repo_id", "owner_login", "name", "last.*")
-    )
+    seen = repo_metadata.where("repo_id is not null and owner_login is not null and name is not null")
     latest = seen.groupBy("repo_id").agg(F.max(F.struct("crawled_at", "owner_login", "name", "ssh_url")).alias("now")).select(
         "repo_id", F.col("now.owner_login").alias("new_owner"), F.col("now.name").alias("new_name"), F.col("now.ssh_url").alias("new_url")
     )

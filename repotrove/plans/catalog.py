@@ -13,6 +13,7 @@ from repotrove.operators import curate
 from repotrove.operators.index import outdated_names
 from repotrove.operators.search import stage_hits, stage_runs, latest_run, unusable_hits
 from repotrove.schemas import CATALOG_STATE, CATALOG_TABLES
+from repotrove.session import materialise
 from repotrove.sources.catalog import Catalog
 
 
@@ -167,7 +168,6 @@ def follow_renames(catalog: Catalog, repo_metadata: DataFrame) -> DataFrame:
     """Move memberships and repositories from names the index has since changed to the
     current ones.  A second run changes nothing, nor does one after a killed run lose anything."""
     catalog.require()
-    new_projects, new_repositories = curate.follow_renames(
-        catalog.read("projects"), catalog.read("repositories"), outdated_names(repo_metadata)
-    )
+    moves = materialise(outdated_names(repo_metadata), "renames")  # both tables need them
+    new_projects, new_repositories = curate.follow_renames(catalog.read("projects"), catalog.read("repositories"), moves)
     return catalog_state(catalog.write("projects", new_projects), catalog.write("repositories", new_repositories))

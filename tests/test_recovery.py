@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from repotrove.operators import audit
+from repotrove.operators.index import outdated_names
 from repotrove.plans import catalog as plans
 from repotrove.schemas import FETCH_ATTEMPTS, HITS, PATH_LISTING, PROJECTS, REPO_METADATA, REPOSITORIES, SEARCH_RUNS
 from repotrove.sources.catalog import Catalog
@@ -64,6 +65,33 @@ def test_renames_merge_rows_and_a_second_run_changes_nothing(spark, scratch):
     assert state(plans.follow_renames(catalog, index)) == expected
 
 
+def test_both_tables_share_one_search_for_renames(spark, scratch, monkeypatch):
+    table(spark, REPO_METADATA, *[dict(repo_id=1, owner_login="a", name=n, crawled_at=day(d)) for d, n in enumerate(["old", "new"], 1)]).write.parquet(f"{scratch}/index")
+    catalog, read = Catalog(spark, f"{scratch}/catalog"), []
+    catalog.create_missing()
+    catalog.write("projects", table(spark, PROJECTS, dict(project="x", repository_owner="a", repository_name="old")))
+    write = catalog.write
+    monkeypatch.setattr(catalog, "write", lambda name, df: read.extend(df.inputFiles()) or write(name, df))
+    assert state(plans.follow_renames(catalog, spark.read.parquet(f"{scratch}/index"))) == {("projects", "x", "a", "new", None, None, None)}
+    assert read and not [f for f in read if f"{scratch}/index" in f]
+
+
+def test_outdated_names_with_repeated_and_incomplete_observations(spark):
+    seen = [
+        (1, "a", "old", "u1", 1), (1, "a", "old", None, 2), (1, "a", "new", None, 3), (1, "a", "new", "u3", 3), (1, "a", "new", "u3", 3),
+        (2, "b", "both", "u", 4), (3, "b", "both", "u", 4), (2, "b", "two", "u2", 5), (3, "b", "three", None, 5),  # the larger repo_id held the name
+        (4, "c", "undated", "u", None), (4, "c", "dated", "u4", 1), (5, "d", "x", "ux", None), (5, "d", "y", "uy", None),
+        (6, "e", "tie1", "t1", 2), (6, "e", "tie2", "t2", 2),
+        (None, "a", "new", "u", 9), (7, None, "n", "u", 9), (7, "f", "f1", "u", 1), (7, "f", None, "u", 8), (7, "f", "f2", "u7", 2),
+    ]
+    index = table(spark, REPO_METADATA, *[dict(repo_id=i, owner_login=o, name=n, ssh_url=u, crawled_at=d and day(d)) for i, o, n, u, d in seen])
+    assert sorted(tuple(r) for r in outdated_names(index).collect()) == [
+        ("a", "old", "a", "new", "u3"), ("b", "both", "b", "three", None), ("c", "undated", "c", "dated", "u4"),
+        ("d", "x", "d", "y", "uy"), ("e", "tie1", "e", "tie2", "t2"), ("f", "f1", "f", "f2", "u7"),
+    ]
+    assert outdated_names(index.limit(0)).collect() == []
+
+
 def test_cleanup_spares_needed_checkouts_and_those_around_them(spark):
     checkouts = ["d/free", "d/free/sub", "d/freedom", "d/needed", "d/needed/sub", "d/around", "./scratch/a/new", "solo"]
     files = [("d/free/x", 3), ("d/free/sub/y", 4), ("d/free/z", None), ("solo/one", 5), ("d/needed/x", 9)]
