@@ -59,6 +59,7 @@ def run_saved_searches(search_runs: DataFrame, repo_metadata: DataFrame) -> Data
     order = [F.desc("stars"), "owner_login", "name", "ssh_url", "repo_id"]
     parts = int(repo_metadata.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = current_index(repo_metadata.select(*columns, "language", "crawled_at")).select(*columns, F.lower("language").alias("_own"))
+    found = materialise(found, "current-index")  # read twice: to find the bounds of the parts, then to fill them
     found = found.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
     found = materialise(found, "ordered-index")
     found = found.withColumn("_block", F.shiftright("_place", (found.count() // BLOCKS).bit_length()))
@@ -72,10 +73,11 @@ def run_saved_searches(search_runs: DataFrame, repo_metadata: DataFrame) -> Data
     )
     counted = found.join(runs, "_asked").where(fits).groupBy("run_id", "_block").agg(F.count("*").alias("_n"), F.max("_head").alias("_head"))
     so_far = F.sum("_n").over(Window.partitionBy("run_id").orderBy("_block"))
-    last = materialise(counted.withColumn("_before", so_far - F.col("_n")).where("_before < _head").groupBy("run_id").agg(F.max("_block").alias("_last")), "last-blocks")
+    last = counted.withColumn("_before", so_far - F.col("_n")).where("_before < _head").groupBy("run_id").agg(F.max("_block").alias("_last"))
+    runs = materialise(runs.join(last, "run_id"), "last-blocks")  # once written, their size tells Spark how to join them
     best = Window.partitionBy("run_id").orderBy("_place")
     return (
-        found.join(runs.join(last, "run_id"), "_asked").where("_block <= _last").where(fits)
+        found.join(runs, "_asked").where("_block <= _last").where(fits)
         .withColumn("position", F.row_number().over(best)).where("position <= _head")
         .select("run_id", "project", F.col("position").cast("long").alias("position"), F.col("owner_login").alias("repository_owner"),
                 F.col("name").alias("repository_name"), F.col("ssh_url").alias("clone_url"))

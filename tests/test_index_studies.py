@@ -136,6 +136,22 @@ def moved_rows(found):
     return rows
 
 
+def test_a_few_searches_leave_the_index_where_it_is(spark, index):
+    runs = rows(spark, SEARCH_RUNS, *[{"run_id": i, "project": "p", "query_string": t, "started_at": DAY(0), "head": 5} for i, t in enumerate(["sort:stars", None, "fork:true"])])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")  # more than the searches have, less than the index has
+    try:
+        found = run_saved_searches(runs, index)
+        assert moved_rows(found) < 200  # of 1,000 repositories
+        twice = run_saved_searches(runs.union(runs), index).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for run in (0, 2):  # a run that is recorded twice finds each repository twice, within the same number of rows
+        once = [r.repository_name for r in sorted(found.collect(), key=lambda r: r.position) if r.run_id == run]
+        again = [r.repository_name for r in sorted(twice, key=lambda r: r.position) if r.run_id == run]
+        assert len(once) == 5 and again == [once[i // 2] for i in range(5)]
+
+
 def test_searches_and_suggestions_move_only_what_they_may_return(spark, index, monkeypatch):
     moved = []
     for module in (saved_search, suggest):  # what is written on the way counts as well
