@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotrove.llm.bloom import mark_possible
-from repotrove.llm.work import materialise, returns_memory
+from repotrove.llm.work import materialise, materialise_by, returns_memory
 
 RUN = 5
 THRESHOLD = 0.8
@@ -202,9 +202,12 @@ def missed_pairs(prints: DataFrame, labels: DataFrame) -> DataFrame:
     shared = materialise(shared.where("_low < _high").select("run"), "shared-runs")
     smaller = materialise(find_smaller(known.select("node", "n_runs", F.size("first").alias("n_first"), F.explode("first").alias("run")), shared), "smaller-texts")
     known = mark_possible(known, "node", smaller, "node").withColumnRenamed("_possible", "smaller")
-    theirs = mark_possible(known.where("smaller").select(F.explode("first").alias("run")), "run", shared, "run").where("_possible")
+    # a pair meets among the first fifth of the larger text's shingles and the first ninth of the smaller one's
+    within = lambda part: F.col("place") <= part * F.col("n_runs") + 1e-3
+    listed = known.select("*", F.posexplode("first").alias("place", "run")).where(within(1 - THRESHOLD))
+    listed = listed.withColumn("smaller", F.col("smaller") & within((1 - THRESHOLD) / (1 + THRESHOLD)))
+    theirs = mark_possible(listed.where("smaller").select("run"), "run", shared, "run").where("_possible")
     shared = materialise(shared.join(theirs, "run", "left_semi"), "shared-runs")
-    listed = known.select("*", F.posexplode("first").alias("place", "run"))
     held = mark_possible(listed, "run", shared, "run").where("_possible").withColumn("earlier", F.array(*[F.get("first", F.col("place") - i) for i in range(1, EARLIER + 1)]))
     held = held.select("run", "node", "n_runs", "odd", "label", "smaller", "place", "earlier").join(shared, "run").distinct()
     a, b = (held.select("run", *[F.col(c).alias(f"{c}_{side}") for c in held.columns if c != "run"]) for side in "ab")
@@ -228,7 +231,7 @@ def verify_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
         for batch in portions(batches):
             yield pd.DataFrame({"node": batch["node"], "runs": [np.frombuffer(r, np.int64) for r in batch["runs"]]})
 
-    sets = materialise(described.select("node", "runs").mapInPandas(unpack, "node binary, runs array<long>"), "runs")
+    sets = materialise_by(described.select("node", "runs").mapInPandas(unpack, "node binary, runs array<long>"), "runs", "node")
     a, b = (sets.select(F.col("node").alias(side), F.col("runs").alias(f"runs_{side}")) for side in "ab")
     common = F.size(F.array_intersect("runs_a", "runs_b"))
     linked = pairs.join(a, "a").join(b, "b").where(common >= THRESHOLD * (F.size("runs_a") + F.size("runs_b") - common) - 1e-6)
@@ -393,6 +396,9 @@ def find_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
     prints = materialise(prints.withColumn(key, F.col(key).cast(kind)), "fingerprints")
     texts = materialise(prints.groupBy("node").agg(F.min(key).alias("text_id"), F.first("buckets").alias("buckets")), "texts")
     members = texts.select("node", "text_id", F.posexplode("buckets").alias("band", "bucket"))
+    # most buckets hold one text only, so these go before anything but their number is moved
+    repeated = materialise(members.groupBy("bucket").count().where("count > 1").select("bucket"), "repeated-buckets")
+    members = materialise(mark_possible(members, "bucket", repeated, "bucket").where("_possible").drop("_possible"), "members")
     # buckets with the same texts, as two near copies share many, are needed once: in the lowest band
     shared = (
         members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("node")).alias("_all"), F.sum(F.hash("node")).alias("_sum"), F.min(F.xxhash64("node")).alias("rep"))

@@ -10,7 +10,9 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from repotrove.llm import bpe, chat, main_text, near_duplicates, token_counts
+from repotrove.session import materialise
 
+from ..test_index_studies import moved_rows
 from .conftest import ODD, prose
 
 
@@ -74,6 +76,28 @@ def test_texts_with_a_long_passage_in_common_are_not_fetched(spark):
     assert [(bytes(r.a), bytes(r.b)) for r in found.collect()] == [(b"0", b"30")]
 
 
+def test_only_texts_that_share_a_bucket_are_moved_to_it(make_docs, monkeypatch):
+    moved = []
+    monkeypatch.setattr(near_duplicates, "materialise", lambda df, label: label == "members" and moved.append(moved_rows(df)) or materialise(df, label))
+    texts = [(i, prose(500 + i, 60)) for i in range(100)]
+    found = near_duplicates.find_near_duplicates(make_docs([*texts, (100, edited(texts[0][1], 3)), (None, None), (101, "")])).collect()
+    assert sum(moved) < 200  # of 25 buckets for each text
+    assert {r.doc_id: r.class_id for r in found} == {i: i for i in range(100)} | {100: 0, None: 101, 101: 101}
+
+
+def test_pairs_are_verified_where_the_shingles_are(spark):
+    described = spark.createDataFrame([(str(i).encode(), r.tobytes()) for i, r in enumerate(near_duplicates.shingles([prose(i // 2, 40) for i in range(60)]))], "node binary, runs binary")
+    pairs = spark.createDataFrame([(b"0", b"1"), (b"2", b"4")], "a binary, b binary")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many pairs
+    try:
+        found = near_duplicates.verify_pairs(pairs, described)
+        assert moved_rows(found) < 10  # the pairs, but none of the 60 texts
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted((bytes(r.node), bytes(r.near)) for r in found.collect()) == [(b"0", b"1"), (b"1", b"0")]
+
+
 def test_a_pair_is_noted_about_once_however_many_runs_it_shares(spark, monkeypatch):
     base = prose(95, 1500)
     texts = [edited(base, *range(i, 1500, 75)) for i in range(0, 75, 15)]  # no two reach the threshold
